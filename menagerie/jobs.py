@@ -462,3 +462,131 @@ def table_append_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(typed).parquet(path).select(
         F.col("load_id").cast("bigint").alias("load_id"), "creature_id", *schemas.STAT_COLUMNS
     )
+
+
+# ---------------------------------------------------------------- extraction and snapshots
+
+def _snapshot_job(spark, rows: DataFrame, collection: str, label: str) -> DataFrame:
+    from menagerie.plans.refresh import SNAPSHOT_SCHEMAS
+
+    root = f"{config.run_dir(spark, label)}/snapshots"
+    path = snapshots.write_snapshot(rows, root, collection)
+    return snapshots.read_snapshot_version(spark, path, SNAPSHOT_SCHEMAS[collection])
+
+
+def _creature_rows(spark, root, entries=None):
+    listing = entries if entries is not None else _listing(spark, root)
+    return extract.creature_snapshot(extract.listing_of(listing, "creature"), tables.creature_docs(spark, root))
+
+
+def _generation_rows(spark, root, entries=None):
+    listing = entries if entries is not None else _listing(spark, root)
+    return extract.generation_snapshot(extract.listing_of(listing, "generation"), tables.generation_docs(spark, root))
+
+
+def _type_rows(spark, root, entries=None):
+    listing = entries if entries is not None else _listing(spark, root)
+    return extract.type_snapshot(extract.listing_of(listing, "type"))
+
+
+def copy_creature_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Full creature extract written as a new snapshot version."""
+    return _snapshot_job(spark, _creature_rows(spark, root), "creature", "copy_creature")
+
+
+def copy_generation_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Full generation extract written as a new snapshot version."""
+    return _snapshot_job(spark, _generation_rows(spark, root), "generation", "copy_generation")
+
+
+def copy_type_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Full type extract from the listing written as a new snapshot version."""
+    return _snapshot_job(spark, _type_rows(spark, root), "type", "copy_type")
+
+
+def json_snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the creature snapshot as bounded JSON files under a new version; read it back."""
+    return _snapshot_job(spark, _creature_rows(spark, root), "creature", "snapshot_sink")
+
+
+def offset_incremental_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Listing entries past each collection's saved record count."""
+    return extract.offset_incremental_extract(_listing(spark, root), _records(spark, root))
+
+
+def _tail(spark, root):
+    return extract.offset_incremental_extract(_listing(spark, root), _records(spark, root))
+
+
+def _append_job(spark, rows: DataFrame, collection: str, label: str, schema) -> DataFrame:
+    if rows.isEmpty():
+        return spark.createDataFrame([], schema)
+    return _snapshot_job(spark, rows, collection, label)
+
+
+def append_creature_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Creature tail past the saved count, written as a new snapshot file."""
+    return _append_job(spark, _creature_rows(spark, root, _tail(spark, root)), "creature", "append_creature",
+                       schemas.CREATURE_SNAPSHOT)
+
+
+def append_generation_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Generation tail past the saved count, written as a new snapshot file."""
+    return _append_job(spark, _generation_rows(spark, root, _tail(spark, root)), "generation",
+                       "append_generation", schemas.GENERATION_SNAPSHOT)
+
+
+def append_type_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Type tail past the saved count, written as a new snapshot file."""
+    return _append_job(spark, _type_rows(spark, root, _tail(spark, root)), "type", "append_type",
+                       schemas.TYPE_SNAPSHOT)
+
+
+def snapshot_union_all(spark: SparkSession, root: str) -> DataFrame:
+    """Saved creature records plus newly extracted ones, without deduplication."""
+    saved = flatten_root_array(spark, root).select("id", "name", F.lit("saved").alias("origin"))
+    new = _creature_rows(spark, root, _tail(spark, root)).select("id", "name", F.lit("new").alias("origin"))
+    return saved.unionByName(new)
+
+
+def freshness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, stale or current status of each collection's saved snapshot."""
+    staged = tables.staged_files(spark, root)
+    return extract.freshness_check(landed.landed_records(staged), landed.routed(staged),
+                                   tables.catalog_pages(spark, root))
+
+
+def snapshot_listing_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Ids listed but not saved, and saved but no longer listed."""
+    return extract.snapshot_listing_diff(_listing(spark, root), _records(spark, root))
+
+
+# ---------------------------------------------------------------- refreshes and catalog
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Re-extract everything, write new snapshot versions and rebuild storage."""
+    from menagerie.plans import refresh
+
+    return refresh.full_refresh(spark, tables.catalog_pages(spark, root), tables.creature_docs(spark, root),
+                                tables.generation_docs(spark, root), config.run_dir(spark, "full_refresh"))
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily run: freshness check, tail extract, landing and loading of new rows."""
+    from menagerie.plans import refresh
+
+    return refresh.incremental_refresh(
+        spark, tables.staged_files(spark, root), tables.catalog_pages(spark, root),
+        tables.creature_docs(spark, root), tables.generation_docs(spark, root),
+        config.run_dir(spark, "incremental_refresh"))
+
+
+def publish_layered_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Load storage, then register staging, storage and mart objects by name."""
+    from menagerie.plans.catalog import publish_layers
+    from menagerie.plans.staging import STAGING_TABLES
+
+    g = _galaxy(spark, root, "catalog")
+    written = write_staging(stage(tables.staged_files(spark, root)), g.root)
+    staging = {STAGING_TABLES[c]: spark.read.parquet(p) for c, p in written.items()}
+    return publish_layers(spark, staging, g.all())

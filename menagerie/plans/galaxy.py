@@ -21,8 +21,22 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/storage/{table}"
 
 
-def read_storage(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(table_path(root, t)) for t in schemas.STORAGE_TABLES}
+def batch_path(root: str, table: str, batch_id: int) -> str:
+    """Storage tables hold one ``batch_id=<n>`` folder per load batch."""
+    return f"{table_path(root, table)}/batch_id={batch_id}"
+
+
+def read_table(spark: SparkSession, root: str, table: str, before_batch: int | None = None) -> DataFrame:
+    """A storage table over all its batches, or only those before ``before_batch``."""
+    path = table_path(root, table)
+    df = spark.read.option("basePath", path).parquet(path)
+    if before_batch is not None:
+        df = df.where(F.col("batch_id") < before_batch)
+    return df.drop("batch_id")
+
+
+def read_storage(spark: SparkSession, root: str, before_batch: int | None = None) -> dict[str, DataFrame]:
+    return {t: read_table(spark, root, t, before_batch) for t in schemas.STORAGE_TABLES}
 
 
 class Galaxy:
@@ -34,7 +48,7 @@ class Galaxy:
 
     def _write(self, table: str, build) -> DataFrame:
         if table not in self._done:
-            path = table_path(self.root, table) if table in schemas.STORAGE_TABLES else f"{self.root}/work/{table}"
+            path = batch_path(self.root, table, 0) if table in schemas.STORAGE_TABLES else f"{self.root}/work/{table}"
             build().write.mode(self.mode).parquet(path)
             self._done[table] = self.spark.read.parquet(path)
         return self._done[table]
