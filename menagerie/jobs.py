@@ -590,3 +590,49 @@ def publish_layered_catalog(spark: SparkSession, root: str) -> DataFrame:
     written = write_staging(stage(tables.staged_files(spark, root)), g.root)
     staging = {STAGING_TABLES[c]: spark.read.parquet(p) for c, p in written.items()}
     return publish_layers(spark, staging, g.all())
+
+
+# ---------------------------------------------------------------- streaming
+
+def _table_file(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def auto_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Land staged files as they arrive, keeping progress in a checkpoint."""
+    from menagerie.streaming.ingest import auto_ingest
+
+    run = config.run_dir(spark, "auto_ingest")
+    return auto_ingest(spark, _table_file(root, "staged_files"), f"{run}/staging", f"{run}/checkpoint")
+
+
+def change_stream_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Seven independent consumers of the staged rows, one cursor each."""
+    from menagerie.streaming.fanout import fan_out
+
+    return fan_out(spark, _table_file(root, "staged_files"), config.run_dir(spark, "fanout"))
+
+
+def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream staged rows into the storage tables; return their row counts."""
+    from menagerie.streaming.batch_load import stream_load
+
+    run = config.run_dir(spark, "stream_load")
+    return stream_load(spark, _table_file(root, "staged_files"), run, f"{run}/checkpoint")
+
+
+def streaming_count_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the count-by-type mart current while staged files stream in."""
+    from menagerie.streaming.batch_load import published_count_by_type, stream_load
+
+    run = config.run_dir(spark, "stream_count_by_type")
+    stream_load(spark, _table_file(root, "staged_files"), run, f"{run}/checkpoint", publish_count_by_type=True)
+    return published_count_by_type(spark, run)
+
+
+def current_document_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One current normalised document per creature from the streaming fetch log."""
+    from menagerie.streaming.upsert import upsert_documents
+
+    run = config.run_dir(spark, "document_upsert")
+    return upsert_documents(spark, _table_file(root, "creature_docs"), f"{run}/current", f"{run}/checkpoint")
