@@ -32,7 +32,7 @@ def materialize_records(spark: SparkSession, staged: DataFrame, path: str) -> Re
     """Parse every staged payload once, write the records, and read them back typed."""
     records = landed.landed_records(staged)
     records.write.mode("overwrite").partitionBy("collection").parquet(path)
-    return record_sets(spark.read.parquet(path))
+    return record_sets(spark.read.schema(records.schema).parquet(path))
 
 
 def stage(staged: DataFrame, loaded_by=None, loaded_at=None) -> DataFrame:

@@ -16,9 +16,6 @@ CATALOG_PAGE_COLUMNS = [
 FETCH_LOG_COLUMNS = ["fetch_id", "url", "fetched_at", "status", "body"]
 STAGED_FILE_COLUMNS = ["load_id", "file_name", "amnd_user", "amnd_date", "json_data"]
 
-# Column that receives the text of a body that is not one JSON value.
-CORRUPT_COLUMN = "_unparsed"
-
 # The parts of a creature detail document that the workload reads; every
 # other field of the (large) document is skipped by the parser.
 CREATURE_DOCUMENT = T.StructType([
@@ -32,13 +29,11 @@ CREATURE_DOCUMENT = T.StructType([
         T.StructField("generation", T.StructType([T.StructField("url", T.StringType())])),
         T.StructField("types", T.ArrayType(TYPE_SLOT)),
     ]))),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 GENERATION_DOCUMENT = T.StructType([
     T.StructField("id", T.IntegerType()),
     T.StructField("member_species", T.ArrayType(NAMED)),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 HISTORY_MAP = T.MapType(T.IntegerType(), T.ArrayType(T.StringType()))

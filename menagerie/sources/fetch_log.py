@@ -10,21 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie import schemas
 from menagerie.operators import latest_by
 
-_PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+# A field of the wrong JSON type becomes NULL while the rest of the document
+# is kept (partial results), so a type error never hides the other fields.
+_PARSE = {"mode": "PERMISSIVE"}
 
 
 def parse_documents(log: DataFrame, schema) -> DataFrame:
     """Successful rows with ``doc`` = parsed body and ``is_object`` = body is a JSON object."""
     ok = log.where(F.col("status") == 200)
     parsed = ok.withColumn("doc", F.from_json("body", schema, _PARSE))
-    is_object = (
-        F.col("doc").isNotNull()
-        & F.col(f"doc.{schemas.CORRUPT_COLUMN}").isNull()
-        & F.col("body").rlike(r"^\s*\{")
-    )
+    # json_object_keys is NULL unless the text is one well-formed JSON object
+    is_object = F.json_object_keys("body").isNotNull()
     return parsed.withColumn("is_object", is_object)
 
 
