@@ -20,10 +20,12 @@ _PARSE = {"mode": "PERMISSIVE"}
 def parse_documents(log: DataFrame, schema) -> DataFrame:
     """Successful rows with ``doc`` = parsed body and ``is_object`` = body is a JSON object."""
     ok = log.where(F.col("status") == 200)
-    parsed = ok.withColumn("doc", F.from_json("body", schema, _PARSE))
     # json_object_keys is NULL unless the text is one well-formed JSON object
     is_object = F.json_object_keys("body").isNotNull()
-    return parsed.withColumn("is_object", is_object)
+    # The parse runs inside a generator so that later filters on its fields
+    # cannot be pushed below it, which would parse every body once per filter.
+    parsed = F.struct(F.from_json("body", schema, _PARSE).alias("doc"), is_object.alias("is_object"))
+    return ok.select(*log.columns, F.inline(F.array(parsed)))
 
 
 def latest_success(log: DataFrame, urls: DataFrame) -> DataFrame:

@@ -13,17 +13,31 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Use every core for parsing when the scan yields fewer splits than cores.
+
+    Tables of large JSON texts can come as a few big row groups; parsing them
+    in one or two tasks would leave the cluster idle. Only then are rows
+    hash-partitioned on their unique ``key``; a scan that already has enough
+    splits (the normal case at scale) is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def catalog_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_pages", schemas.CATALOG_PAGE_COLUMNS)
 
 
 def creature_docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "creature_docs", schemas.FETCH_LOG_COLUMNS)
+    return spread(read_table(spark, root, "creature_docs", schemas.FETCH_LOG_COLUMNS), "fetch_id")
 
 
 def generation_docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "generation_docs", schemas.FETCH_LOG_COLUMNS)
+    return spread(read_table(spark, root, "generation_docs", schemas.FETCH_LOG_COLUMNS), "fetch_id")
 
 
 def staged_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "staged_files", schemas.STAGED_FILE_COLUMNS)
+    return spread(read_table(spark, root, "staged_files", schemas.STAGED_FILE_COLUMNS), "load_id")
