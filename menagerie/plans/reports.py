@@ -61,15 +61,17 @@ def generation_species_counts(species: DataFrame, creatures: DataFrame) -> DataF
     )
 
 
-def approx_move_reach(kept: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct creatures per move name, estimated with HyperLogLog++.
+def approx_move_reach(kept: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct creatures per move name, estimated with a mergeable HLL sketch.
 
-    A standard deviation of 1% keeps every estimate inside 5% error with
-    overwhelming probability, and small counts are exact in sparse mode.
+    The sketch keeps exact coupon lists while a move has few creatures and
+    switches to 2^lg_config_k registers beyond that (about 0.8% standard
+    error at the default), so every estimate stays well inside 5% error.
+    Sketches merge map-side, so a popular move costs one fixed-size sketch.
     """
     listed = kept.select(F.col("id"), F.explode("moves").alias("move_name")).where(F.col("move_name").isNotNull())
     return listed.groupBy("move_name").agg(
-        F.approx_count_distinct("id", relative_sd).cast("double").alias("creatures_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double").alias("creatures_est")
     )
 
 
