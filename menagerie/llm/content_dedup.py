@@ -2,9 +2,10 @@
 
 Normalised texts are range-partitioned on sampled splitters and sorted outside
 memory, so equal texts lie next to each other and every row is compared in full
-with the one before it. The id is part of the sort key: a text with very many
-copies spreads over several partitions, and the runs that touch a partition's
-edge are joined up afterwards.
+with the one before it. The order is by a text's first bytes, then its digest: the
+splitters, which the session's driver samples, stay short however long texts are.
+The id comes last in the key, so a text with very many copies spreads over several
+partitions, and the runs that touch a partition's edge are joined up afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from menagerie import config
 from menagerie.llm.common import SPACE_CLASS, settled
 
 BATCH_ROWS = 50_000
+HEAD_BYTES = 24
 
 
 def normalised(text: Column) -> Column:
@@ -79,12 +81,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Other columns of ``docs`` are ignored and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).cast("binary").alias("text"))
+    rows = rows.withColumns({"head": F.substring("text", 1, HEAD_BYTES), "sha": F.sha2("text", 256)})
+    last = F.col("id").asc_nulls_last()
     parts = config.shuffle_partitions(docs.sparkSession)
-    order = [F.col("text"), F.col("id").asc_nulls_last()]
-    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(parts, "head", "sha", last).sortWithinPartitions("head", "sha", "text", last).select("id", "text", "sha")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, text_sha256 string, keep_id {kind}, group_size bigint, first boolean, edge boolean, part int"
-    runs = settled(ordered.withColumn("sha", F.sha2("text", 256)).mapInArrow(_runs, schema))
+    runs = settled(ordered.mapInArrow(_runs, schema))
     # At most two runs per partition touch an edge: those of one text are one group.
     whole = (
         runs.where("edge and first")
