@@ -36,6 +36,8 @@ BITS = 64
 HASH_SEED = 42
 # Fingerprints that the bit grouping and the thresholds are estimated on.
 SAMPLE_ROWS = 4000
+# Two wide partitions: a chance meeting in one stays rare as the table grows.
+PARTITIONS = 2
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -119,20 +121,17 @@ def choose_thresholds(costs: list[list[float]], total: int) -> list[int]:
 def plan_probe(sample: np.ndarray, total_rows: int, max_distance: int) -> list[tuple[list[int], int]]:
     """Bit groups with their thresholds for probing, chosen on sampled fingerprints.
 
-    The cost of a choice is the number of keys that a fingerprint emits plus the
-    partners it is expected to meet among ``total_rows`` fingerprints.
+    The cost of a partition is the number of keys that a fingerprint emits for it,
+    plus the keys that verifying emits for the share of fingerprints that meet another.
     """
     bits = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float32)
-    options = []
-    for groups in range(1, max_distance + 3):
-        parts = _bit_groups(bits, groups)
-        costs = [
-            [sum(comb(len(p), k) for k in range(t + 1)) + total_rows * _expected_partners(bits, p, t) for t in range(-1, max_distance + 1)]
-            for p in parts
-        ]
-        picked = choose_thresholds(costs, max_distance - groups + 1)
-        options.append((sum(c[t + 1] for c, t in zip(costs, picked)), groups, parts, picked))
-    _, _, parts, picked = min(options)
+    parts = _bit_groups(bits, PARTITIONS)
+    costs = []
+    for part in parts:
+        met = [min(1.0, total_rows * _expected_partners(bits, part, t)) for t in range(-1, max_distance + 1)]
+        keys = [sum(comb(len(part), k) for k in range(t + 1)) for t in range(-1, max_distance + 1)]
+        costs.append([k + m * BITS for k, m in zip(keys, met)])
+    picked = choose_thresholds(costs, max_distance - PARTITIONS + 1)
     return [(p, t) for p, t in zip(parts, picked) if t >= 0]
 
 
