@@ -152,11 +152,13 @@ def _near_values(value: Column, masks: list[int], inner: int) -> Column:
 
 def _candidates(prints: DataFrame, probes: list[tuple[list[int], int]]) -> DataFrame:
     """Fingerprints that agree with another one, up to the threshold, in some bit group."""
-    keys = []
-    for k, (bits, flips) in enumerate(probes):
-        group = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
-        keys.append(F.transform(_near_values(group, _flip_masks(bits, flips), 1), lambda x, k=k: F.struct(F.lit(k).alias("part"), x["v"].alias("v"), x["own"].alias("own"))))
-    rows = prints.select("fp", F.explode(F.concat(*keys)).alias("k")).select("fp", "k.*")
+    def keys(part: int, bits: list[int], flips: int) -> Column:
+        value = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
+        near = _near_values(value, _flip_masks(bits, flips), 1)
+        return F.transform(near, lambda x: F.struct(F.lit(part).alias("part"), x["v"].alias("v"), x["own"].alias("own")))
+
+    every = F.concat(*[keys(part, bits, flips) for part, (bits, flips) in enumerate(probes)])
+    rows = prints.select("fp", F.explode(every).alias("k")).select("fp", "k.*")
     shared = rows.groupBy("part", "v").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("met")).where("n > 1 and met").select("part", "v")
     return rows.join(shared, ["part", "v"], "left_semi").select("fp").distinct()
 
