@@ -98,7 +98,9 @@ class UrlModel:
     intercept: float
 
     def block_chance(self, host: str, path: str) -> float:
-        """Estimated chance that the URL should be blocked."""
+        """Estimated chance that the URL should be blocked; 0 without host and path."""
+        if not host and not path:
+            return 0.0
         features = grams(host, path)
         score = self.intercept + self.weights[features].sum() / np.sqrt(max(len(features), 1))
         return float(1 / (1 + np.exp(-score)))
@@ -134,8 +136,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], model: UrlModel, id_col:
     """One row per page: ``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_chance``.
 
     The longest rule that fits decides; without one the model blocks at a chance of a
-    half or more. NULL and malformed URLs have an empty host and path and are allowed
-    unless the model objects. Repeated rows get equal verdicts.
+    half or more. NULL and malformed URLs have an empty host and path and are
+    allowed. Repeated rows get equal verdicts.
     """
     host, path = split_url(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
