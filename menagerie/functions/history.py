@@ -40,8 +40,10 @@ def valid_from_entries(past_types: Column, current_types: Column) -> Column:
     )
     entries = F.arrays_zip(keys.alias("valid_from"), values.alias("types"))
     total = F.size(entries)
-    return F.filter(
-        entries,
-        lambda e, i: e["valid_from"].isNotNull()
-        & ~F.array_contains(F.slice(keys, i + 2, F.greatest(total - i - 1, F.lit(0))), e["valid_from"]),
-    )
+
+    def later(e: Column, i: Column) -> Column:
+        # array_contains is NULL, not false, where an unreadable key follows.
+        rest = F.slice(keys, i + 2, F.greatest(total - i - 1, F.lit(0)))
+        return F.coalesce(F.array_contains(rest, e["valid_from"]), F.lit(False))
+
+    return F.filter(entries, lambda e, i: e["valid_from"].isNotNull() & ~later(e, i))

@@ -37,11 +37,9 @@ def creature_snapshot(entries: DataFrame, creature_log: DataFrame) -> DataFrame:
 
 
 def generation_snapshot(entries: DataFrame, generation_log: DataFrame) -> DataFrame:
-    """Listed generations with the distinct species names over all their documents."""
+    """Listed generations with a document, and the distinct species names over all its documents."""
     listed = entries.select("position", url_id(F.col("url")).alias("id"))
-    docs = normalize_generation(generation_log).select("id", F.explode("species").alias("name")).where(
-        F.col("name").isNotNull()
-    ).distinct()
+    docs = normalize_generation(generation_log).select("id", F.explode_outer("species").alias("name")).distinct()
     species = docs.groupBy("id").agg(F.array_sort(F.collect_list("name")).alias("species"))
     return listed.join(species, "id").select("position", F.col("id").cast("int").alias("id"), "species")
 
