@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPACE_MARK = "▁"
 UNIT_CHARS = 24
 UNITS = re.compile(rf" ?[^\W\d_]{{1,{UNIT_CHARS}}}| ?(?:[^\s\w]|_){{1,{UNIT_CHARS}}}| ?\d{{1,{UNIT_CHARS}}}|\s")
-CACHED_UNITS = 300_000
+CACHED_UNITS = 600_000
 LIKELY = 1e-3
 OUTPUT_TOKENS = 2_000_000
 
@@ -227,6 +227,12 @@ class Lattice:
         return any(self._open(text, j, path + codes, barred) for j, codes, _, _ in self.edges(text)[i])
 
 
+@lru_cache(maxsize=1)
+def shared_lattice(model_file: str, sharpness: float) -> Lattice:
+    """One lattice per Python worker, so that units stay known from task to task."""
+    return Lattice(load_vocabulary(model_file, sharpness))
+
+
 @dataclass
 class Sample:
     """One segmentation: token ids, log-probability, perturbed score and chance of inclusion."""
@@ -331,14 +337,13 @@ def encode_samples(
     score first), ``ids``, ``log_prob``, ``score`` and ``inclusion``. The draw depends
     on the id and ``seed`` only, so reruns agree, and repeated rows get equal samples.
     NULL counts as the empty text, which has one segmentation without pieces. Other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. ``model_file`` must be readable on every machine.
     """
-    vocabulary = load_vocabulary(model_file, sharpness)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(vocabulary)
+        lattice = shared_lattice(model_file, sharpness)
         for batch in source:
             at, rank, samples, tokens = [], [], [], 0
 
