@@ -17,9 +17,10 @@ from menagerie.functions import (
     is_json_object, json_string, object_bucket, object_key, object_stem, strict_json_int, url_id, url_resource,
 )
 from menagerie.operators import first_by, global_row_numbers
-from menagerie.plans import extract, loads, marts, normalize, reports
+from menagerie.plans import extract, loads, marts, normalize, refresh, reports
 from menagerie.plans.galaxy import Galaxy, row_counts
-from menagerie.plans.staging import materialize_records, record_sets, stage, write_staging
+from menagerie.plans.staging import materialize_records, read_staging, stage, write_staging
+from menagerie.plans.warehouse import Warehouse
 from menagerie.sources import catalog, fetch_log, landed, snapshots, tables
 
 
@@ -261,13 +262,17 @@ def surrogate_key_assign(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
-def load_species(spark: SparkSession, root: str) -> DataFrame:
-    """Write and return the species dimension."""
+def load_species(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write and return the species dimension; species already in ``warehouse`` keep their ids."""
+    if warehouse:
+        return Warehouse(spark, warehouse).load_landed(tables.staged_files(spark, root))["species"]
     return _galaxy(spark, root, "load_species").species()
 
 
-def load_moves(spark: SparkSession, root: str) -> DataFrame:
-    """Write and return the move dimension."""
+def load_moves(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write and return the move dimension; moves already in ``warehouse`` keep their ids."""
+    if warehouse:
+        return Warehouse(spark, warehouse).load_landed(tables.staged_files(spark, root))["moves"]
     return _galaxy(spark, root, "load_moves").moves()
 
 
@@ -381,11 +386,6 @@ def multi_key_sort(spark: SparkSession, root: str) -> DataFrame:
     return global_row_numbers(stats, order, "sort_rank").select("creature_id", "speed", "hp", "sort_rank")
 
 
-def _publish(spark: SparkSession, g: Galaxy) -> None:
-    for name, df in g.all().items():
-        df.createOrReplaceTempView(name)
-
-
 def mart_count_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Creatures per current type with neighbour gaps, published as a view."""
     _, types, history = _history_tables(spark, root, "count_by_type")
@@ -467,16 +467,16 @@ def table_append_sink(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- extraction and snapshots
 
 def _snapshot_job(spark, rows: DataFrame, collection: str, label: str) -> DataFrame:
-    from menagerie.plans.refresh import SNAPSHOT_SCHEMAS
-
     root = f"{config.run_dir(spark, label)}/snapshots"
     path = snapshots.write_snapshot(rows, root, collection)
-    return snapshots.read_snapshot_version(spark, path, SNAPSHOT_SCHEMAS[collection])
+    return snapshots.read_snapshot_version(spark, path, refresh.SNAPSHOT_SCHEMAS[collection])
 
 
 def _creature_rows(spark, root, entries=None):
-    listing = entries if entries is not None else _listing(spark, root)
-    return extract.creature_snapshot(extract.listing_of(listing, "creature"), tables.creature_docs(spark, root))
+    log = tables.creature_docs(spark, root)
+    if entries is None:
+        return extract.creature_snapshot(extract.listing_of(_listing(spark, root), "creature"), log)
+    return extract.creature_snapshot(extract.listing_of(entries, "creature"), extract.log_of(log, entries))
 
 
 def _generation_rows(spark, root, entries=None):
@@ -563,22 +563,30 @@ def snapshot_listing_diff(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refreshes and catalog
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Re-extract everything, write new snapshot versions and rebuild storage."""
-    from menagerie.plans import refresh
+def _sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tables.catalog_pages(spark, root), tables.creature_docs(spark, root), tables.generation_docs(spark, root)
 
-    return refresh.full_refresh(spark, tables.catalog_pages(spark, root), tables.creature_docs(spark, root),
-                                tables.generation_docs(spark, root), config.run_dir(spark, "full_refresh"))
 
+def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Re-extract everything, write new snapshot versions and rebuild storage.
 
-def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily run: freshness check, tail extract, landing and loading of new rows."""
-    from menagerie.plans import refresh
+    Without ``warehouse``, here and in the next two jobs, a new one is made.
+    """
+    return refresh.full_refresh(spark, *_sources(spark, root), warehouse or config.run_dir(spark, "full_refresh"))
 
+
+def incremental_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Daily run: freshness check, tail extract, landing and loading of new rows."""
+    staged = tables.staged_files(spark, root)
     return refresh.incremental_refresh(
-        spark, tables.staged_files(spark, root), tables.catalog_pages(spark, root),
-        tables.creature_docs(spark, root), tables.generation_docs(spark, root),
-        config.run_dir(spark, "incremental_refresh"))
+        spark, staged, *_sources(spark, root), warehouse or config.run_dir(spark, "incremental_refresh"))
+
+
+def warehouse_lifecycle(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What a first load, two daily runs and a full copy do to each table of one warehouse."""
+    staged = tables.staged_files(spark, root)
+    return refresh.warehouse_lifecycle(
+        spark, staged, *_sources(spark, root), warehouse or config.run_dir(spark, "warehouse_lifecycle"))
 
 
 def publish_layered_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -587,8 +595,9 @@ def publish_layered_catalog(spark: SparkSession, root: str) -> DataFrame:
     from menagerie.plans.staging import STAGING_TABLES
 
     g = _galaxy(spark, root, "catalog")
-    written = write_staging(stage(tables.staged_files(spark, root)), g.root)
-    staging = {STAGING_TABLES[c]: spark.read.parquet(p) for c, p in written.items()}
+    write_staging(stage(tables.staged_files(spark, root)), g.root)
+    rows = read_staging(spark, g.root).select("collection", "load_id", "file_name", "payload", "loaded_by", "loaded_at")
+    staging = {name: rows.where(F.col("collection") == c) for c, name in STAGING_TABLES.items()}
     return publish_layers(spark, staging, g.all())
 
 

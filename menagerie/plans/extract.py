@@ -15,7 +15,7 @@ from menagerie import schemas
 from menagerie.functions import url_id
 from menagerie.operators import latest_by
 from menagerie.plans.normalize import normalize_creature, normalize_generation, valid_creature_documents
-from menagerie.sources.catalog import latest_reported_counts, paged_catalog_scan
+from menagerie.sources.catalog import latest_reported_counts
 
 RECORD_FIELDS = ["id", "name", "species", "stats", "moves", "types_by_generation"]
 
@@ -24,6 +24,11 @@ def listing_of(listing: DataFrame, collection: str) -> DataFrame:
     return listing.where(F.col("collection") == collection).select("position", "name", "url")
 
 
+def log_of(log: DataFrame, entries: DataFrame) -> DataFrame:
+    """The fetch log's rows for the URLs of ``entries``, so that only these bodies are parsed."""
+    return log.join(entries.select("url").distinct(), "url", "left_semi")
+
+
 def latest_valid_creatures(creature_log: DataFrame) -> DataFrame:
     """url -> the latest valid normalised document (fetched_at, then fetch_id)."""
     normalised = normalize_creature(valid_creature_documents(creature_log))
@@ -108,7 +113,3 @@ def snapshot_listing_diff(listing: DataFrame, records: DataFrame) -> DataFrame:
     return both.where(F.col("_l").isNull() | F.col("_s").isNull()).select(
         "collection", "id", F.when(F.col("_l"), F.lit("unsaved")).otherwise(F.lit("unlisted")).alias("side")
     )
-
-
-def scan(pages: DataFrame) -> DataFrame:
-    return paged_catalog_scan(pages)

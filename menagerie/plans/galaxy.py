@@ -48,7 +48,7 @@ class Galaxy:
 
     def _write(self, table: str, build) -> DataFrame:
         if table not in self._done:
-            path = batch_path(self.root, table, 0) if table in schemas.STORAGE_TABLES else f"{self.root}/work/{table}"
+            path = batch_path(self.root, table, 0)
             build().write.mode(self.mode).parquet(path)
             self._done[table] = self.spark.read.parquet(path)
         return self._done[table]
