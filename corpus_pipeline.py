@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in the mix, as one sampled segmentation."""
-    return segment_sampling.encode_samples(docs, queries.piece_model_file(), k=1)
+    """Token ids of every document in the mix, with two distinct sampled segmentations each."""
+    return segment_sampling.encode_samples(docs, queries.piece_model_file(), k=2)
 
 
 STAGES = [
