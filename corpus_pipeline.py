@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder of tables) and returns the documents that it
 keeps; the last returns token ids. A stage's result is written as Parquet and read
 back as the next one's input, so a lost executor repeats one stage at most.
+
+Ids may be NULL or repeated. The first stage therefore gives every row a key of its
+own, ``row_key``, by which the later ones tell rows apart.
 """
 
 from __future__ import annotations
@@ -15,30 +18,38 @@ from menagerie.llm import content_dedup, curriculum, quality_rules, queries, seg
 from menagerie.sources.tables import read_table
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key`` that sorts by id, NULL last; fixed once it is written."""
+    key = F.struct(F.col("doc_id").isNull().alias("blank"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("n"))
+    return docs.withColumn("row_key", key)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose keys are in ``dropped``."""
+    numbers = dropped.select(F.col("row_key.n").alias("_dropped"))
+    return docs.join(numbers, F.col("row_key.n") == F.col("_dropped"), "left_anti")
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    return quality_rules.judge(docs, verdict_col="_kept").where("_kept").drop("_kept")
+    """Drop documents that a quality rule rejects, and give the others their keys."""
+    return _with_keys(quality_rules.judge(docs, verdict_col="_kept").where("_kept").drop("_kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of equal texts."""
-    return _without(docs, content_dedup.duplicate_groups(docs).where("doc_id <> keep_id").select("doc_id"))
+    """Keep one row of each group of equal texts, the one with the smallest id."""
+    return _without(docs, content_dedup.duplicate_groups(docs, id_col="row_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash class (3-word shingles, 2 bits)."""
-    classes = simhash.near_duplicate_classes(docs, shingle_words=3, max_distance=2)
-    return _without(docs, classes.where("doc_id <> component_id").select("doc_id"))
+    """Keep one row of each SimHash class (3-word shingles, 2 bits), the one with the smallest id."""
+    classes = simhash.near_duplicate_classes(docs, id_col="row_key", shingle_words=3, max_distance=2)
+    return _without(docs, classes.where("row_key.n <> component_id.n"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out so that sources meet their weights."""
-    return curriculum.training_stream(docs, curriculum.plan_mix(docs, queries.SOURCE_SCHEDULES))
+    plan = curriculum.plan_mix(docs, queries.SOURCE_SCHEDULES, id_col="row_key", hash_cols=("doc_id", "text"))
+    return curriculum.training_stream(docs, plan, id_col="row_key")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The corpus pipeline's stages, run on small invented documents."""
 
 import os
+import random
+from collections import Counter
 
 import corpus_pipeline
 import pytest
@@ -15,3 +17,23 @@ def test_documents_get_two_distinct_segmentations(spark):
     found = corpus_pipeline.encode_pieces(spark, docs, "").collect()
     assert sorted((r.doc_id, r.sample) for r in found) == [(1, 1), (1, 2), (2, 1), (2, 2)]
     assert len({tuple(r.ids) for r in found}) == 4
+
+
+def test_rows_with_null_and_repeated_ids_stay_apart(spark, scratch):
+    rng = random.Random(4)
+    # Made-up prose: every text has words of its own, so only planted copies are alike.
+    prose = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8))) for _ in range(60)) + " the and of to."
+    lone, copied, twins, near = [prose() for _ in range(3)], prose(), [prose() for _ in range(3)], prose()
+    rows = [(None, t) for t in lone] + [(7, t) for t in twins]
+    rows += [(None, copied), (None, copied), (9, copied), (9, copied), (3, near), (3, near.upper()), (9, prose())]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    seen = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, docs, "").write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        seen[name] = Counter((r.doc_id, r.text.lower()) for r in docs.collect())
+    assert sum(seen["quality_rules"].values()) == len(rows)
+    once = Counter([(i, t) for i, t in rows[:6]] + [(9, copied), (3, near), rows[-1]])
+    assert seen["exact_dedup"] == once + Counter([(3, near)])
+    assert seen["simhash_near_dedup"] == once
+    assert set(seen["source_mixing"]) == set(once) and set(seen["source_mixing"].values()) == {1, 2}
