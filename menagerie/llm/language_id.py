@@ -5,12 +5,19 @@ text. A text is compressed with each dictionary in turn; the dictionary that
 leaves the fewest bytes names the language. The text is compressed in blocks, so
 that the dictionary and not the text's own repetitions decides, however long the
 text is. A narrow margin between the best two means the prediction is not trusted.
+
+More sample text compresses better in any language. So a language with little of it
+is compared with the best of the others at its own size, for which the other's
+dictionary is cut. As small dictionaries decide almost by chance, it must also save
+more than it does on texts of other languages.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from math import sqrt
 
 import pyarrow as pa
 import zstandard
@@ -27,6 +34,12 @@ MAX_LANGUAGES = 200
 BLOCK_CHARS = 4096
 LEVEL = 6
 MIN_MARGIN = 0.02
+# Compressors with cut dictionaries that a classifier keeps.
+CUT_COMPRESSORS = 500
+# Small dictionaries are tried on texts of other languages, of which all together may take a share.
+TRIAL_TEXTS = 2_000
+TRIAL_CHARS = (60, 300, EXCERPT_CHARS)
+WRONG_SHARE = 0.01
 
 
 def letters_only(text: str) -> str:
@@ -60,27 +73,47 @@ def sample_by_language(labelled: DataFrame, id_col: str, text_col: str, lang_col
 
 
 def build_dictionaries(samples: dict[str, list[str]]) -> dict[str, bytes]:
-    """One raw-content dictionary per language, all of the same size.
-
-    An equal size keeps languages with more sample text from compressing better.
-    """
+    """One raw-content dictionary per language, of up to ``DICTIONARY_BYTES`` of its sample."""
     joined = {lang: "\n".join(t for t in texts if t).encode() for lang, texts in samples.items()}
-    joined = {lang: data for lang, data in joined.items() if data}
-    size = min([DICTIONARY_BYTES, *map(len, joined.values())])
-    return {lang: data[-max(size, 8) :] for lang, data in joined.items()}
+    return {lang: data[-DICTIONARY_BYTES:].rjust(8) for lang, data in joined.items() if data}
+
+
+def blocks_of(data: str) -> list[bytes]:
+    """The text in blocks that are compressed apart."""
+    return [data[i : i + BLOCK_CHARS].encode() for i in range(0, len(data), BLOCK_CHARS)]
+
+
+def lead(own: int, other: int) -> float:
+    """Bytes saved over another dictionary, scaled so that chance leads are alike for short and long texts."""
+    return (other - own) / sqrt(other)
+
+
+def _compressor(data: bytes) -> Callable[[bytes], bytes]:
+    content = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False).compress
 
 
 class Classifier:
-    """Compressors with one dictionary each."""
+    """Compressors with one dictionary each.
 
-    def __init__(self, dictionaries: dict[str, bytes]) -> None:
+    ``needed`` has the lead that a language with a small dictionary must have.
+    """
+
+    def __init__(self, dictionaries: dict[str, bytes], needed: dict[str, float] | None = None) -> None:
         self.langs = list(dictionaries)
-        self.compressors = []
-        for data in dictionaries.values():
-            content = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
-            self.compressors.append(compressor.compress)
+        self.dictionaries = list(dictionaries.values())
+        self.needed = needed or {}
+        largest = max(map(len, self.dictionaries), default=0)
+        self.full = [(k, _compressor(data)) for k, data in enumerate(self.dictionaries) if len(data) == largest]
+        self.small = sorted((k for k, data in enumerate(self.dictionaries) if len(data) < largest), key=lambda k: (-len(self.dictionaries[k]), k))
+        self.cut = lru_cache(maxsize=CUT_COMPRESSORS)(lambda k, size: _compressor(self.dictionaries[k][-size:]))
+
+    def at_size_of(self, small: int, other: int, blocks: list[bytes]) -> tuple[int, int]:
+        """Bytes that the small dictionary leaves, and that the other one leaves when cut to its size."""
+        size = len(self.dictionaries[small])
+        own, cut = self.cut(small, size), self.cut(other, size)
+        return sum(len(own(b)) for b in blocks), sum(len(cut(b)) for b in blocks)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The best language and its margin: how many bytes it saves over the second best.
@@ -92,10 +125,40 @@ class Classifier:
         data = letters_only(text or "")
         if not data or not self.langs:
             return UNKNOWN, 0.0
-        blocks = [data[i : i + BLOCK_CHARS].encode() for i in range(0, len(data), BLOCK_CHARS)]
-        sizes = sorted((sum(len(compress(b)) for b in blocks), k) for k, compress in enumerate(self.compressors))
-        margin = 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
-        return self.langs[sizes[0][1]], margin
+        blocks = blocks_of(data)
+        sizes = sorted((sum(len(compress(b)) for b in blocks), k) for k, compress in self.full)
+        best, margin = sizes[0][1], 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
+        for k in self.small:
+            own, other = self.at_size_of(k, best, blocks)
+            if lead(own, other) > self.needed.get(self.langs[k], 0.0):
+                best, margin = k, 1 - own / other
+            elif margin == 1.0:
+                margin = max(0.0, 1 - other / own)
+        return self.langs[best], margin
+
+
+def needed_leads(samples: dict[str, list[str]], dictionaries: dict[str, bytes]) -> dict[str, float]:
+    """The lead that each language with a small dictionary needs, from texts of the other languages.
+
+    Only texts outside the other language's cut dictionary count, as it knows its own.
+    """
+    classifier = Classifier(dictionaries)
+    each = max(1, TRIAL_TEXTS // max(1, len(dictionaries)))
+    needed = {}
+    for k in classifier.small:
+        leads = []
+        for other, lang in enumerate(classifier.langs):
+            texts = [t for t in samples[lang] if t]
+            spare = sum(len(t.encode()) + 1 for t in texts) - len(classifier.dictionaries[k])
+            for i, text in enumerate(texts[:each]):
+                spare -= len(text.encode()) + 1
+                if other == k or spare < 0:
+                    break
+                leads.append(lead(*classifier.at_size_of(k, other, blocks_of(text[: TRIAL_CHARS[i % len(TRIAL_CHARS)]]))))
+        if leads:
+            leads.sort(reverse=True)
+            needed[classifier.langs[k]] = max(0.0, leads[int(len(leads) * WRONG_SHARE / len(classifier.small))])
+    return needed
 
 
 def detect_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -106,12 +169,14 @@ def detect_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
     ``MIN_MARGIN``. Only ids and texts of ``docs`` are read. Repeated rows get equal
     predictions, and an empty table gives an empty result.
     """
-    dictionaries = build_dictionaries(sample_by_language(labelled, id_col, text_col, lang_col))
+    samples = sample_by_language(labelled, id_col, text_col, lang_col)
+    dictionaries = build_dictionaries(samples)
+    needed = needed_leads(samples, dictionaries)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classifier = Classifier(dictionaries)
+        classifier = Classifier(dictionaries, needed)
         for batch in source:
             found = [classifier.predict(t.as_py()) for t in batch.column(1)]
             langs, margins = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
