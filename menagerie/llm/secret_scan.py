@@ -26,7 +26,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# "=" belongs to a string only as padding at its end, so the value of NAME=value stands alone.
+LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+PART = re.compile(r"[^/]{20,}")
+# A plain word between slashes, all but impossible in a random string, marks a path.
+FOLDER = re.compile(r"(?:^|/)[A-Za-z]?[a-z]{4,}(?:/|$)")
 
 HEX_LOWER = "0123456789abcdef"
 HEX_UPPER = "0123456789ABCDEF"
@@ -94,11 +98,20 @@ def randomness(token: str, encoding: str) -> float:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int, str, float]]:
-    """(start, end, stratum, p-value) of every long string; a stratum is encoding and length band."""
+    """(start, end, stratum, p-value) of every long string; a stratum is encoding and length band.
+
+    "/" is a character of base64 and also parts paths. Of a path only long parts count;
+    of other strings with "/", the whole comes first and then its long parts.
+    """
     for run in LONG.finditer(text):
-        token = run[0]
-        encoding = encoding_of(token.rstrip("="))
-        yield *run.span(), f"{encoding}:{len(token) // 8}" if len(token) < 64 else f"{encoding}:64+", randomness(token, encoding)
+        found = [run]
+        if "/" in run[0]:
+            found = [] if FOLDER.search(run[0]) else found
+            found += PART.finditer(text, *run.span())
+        for match in found:
+            token = match[0]
+            encoding = encoding_of(token.rstrip("="))
+            yield *match.span(), f"{encoding}:{len(token) // 8}" if len(token) < 64 else f"{encoding}:64+", randomness(token, encoding)
 
 
 def limits_from_histogram(counts: dict[str, list[int]], false_share: float) -> dict[str, float]:
@@ -144,7 +157,8 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE, id_col: str
 
     Spans are in code points, end exclusive, ordered by start and then by kind in the
     order of ``KINDS``. A random-looking string is listed only where no known pattern
-    overlaps it. NULL and empty texts have no spans; repeated rows get equal ones.
+    overlaps it, and a part of one only where the whole does not look random.
+    NULL and empty texts have no spans; repeated rows get equal ones.
     """
     limits = randomness_limits(docs, text_col, false_share)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -153,9 +167,8 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE, id_col: str
 
     def spans(text: str) -> list[dict]:
         found = known_secrets(text)
-        base = list(found)
         for start, end, stratum, p in candidates(text):
-            if p >= limits.get(stratum, 2.0) and not any(s < end and start < e for _, s, e in base):
+            if p >= limits.get(stratum, 2.0) and not any(s < end and start < e for _, s, e in found):
                 found.append(("random", start, end))
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         return [{"kind": k, "start": s, "end": e} for k, s, e in found]
