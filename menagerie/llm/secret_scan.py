@@ -6,7 +6,8 @@ serial correlation. The p-values of truly random strings are spread evenly, thos
 of words, paths and names pile up near 0. So a corpus-wide histogram of p-values
 shows, for each encoding and length, how many strings are random and from which
 p-value on the share of others stays within a limit. Short strings, whose tests
-are weak, thereby get a stricter limit than long ones.
+are weak, thereby get a stricter limit than long ones. Where a histogram has too few
+strings to tell, a fixed limit by length holds, so a lone random string is found too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ ALPHABETS = {"hex": HEX_LOWER, "HEX": HEX_UPPER, "base32": BASE32, "base64": BAS
 # Lower edges of the p-value histogram.
 EDGES = (0.0, 1e-6, 1e-5, 1e-4, 1e-3, 0.01, 0.05, *(k / 10 for k in range(1, 10)))
 FALSE_SHARE = 0.1
+# (length, p-value limit) where the corpus has under ``FEW`` strings above that limit. Of names
+# joined from words, at most 8 % are above it at 20 characters, 3 % at 28 and 1 % from 36 on.
+FIXED_LIMITS = ((48, 1e-4), (40, 1e-3), (32, 0.01), (24, 0.05), (0, 0.2))
+FEW = 20
 
 Span = tuple[str, int, int]
 
@@ -114,15 +119,26 @@ def candidates(text: str) -> Iterator[tuple[int, int, str, float]]:
             yield *match.span(), f"{encoding}:{len(token) // 8}" if len(token) < 64 else f"{encoding}:64+", randomness(token, encoding)
 
 
+def fixed_limit(stratum: str) -> float:
+    """The p-value limit for a stratum whose histogram tells too little."""
+    shortest = 8 * int(stratum.partition(":")[2]) if not stratum.endswith("+") else 64
+    return next(limit for length, limit in FIXED_LIMITS if shortest >= length)
+
+
 def limits_from_histogram(counts: dict[str, list[int]], false_share: float) -> dict[str, float]:
     """Per stratum, the lowest p-value limit that keeps the share of non-random strings in bounds.
 
     Strings with p of at least a half are taken as random; twice their number is the
-    level at which random strings fill the histogram. 2.0 where there are none.
+    level at which random strings fill the histogram. Strata with under ``FEW``
+    strings above their fixed limit get that one.
     """
     limits = {}
     half = EDGES.index(0.5)
     for stratum, bins in counts.items():
+        fixed = fixed_limit(stratum)
+        if sum(bins[EDGES.index(fixed) :]) < FEW:
+            limits[stratum] = fixed
+            continue
         level = 2 * sum(bins[half:])
         limits[stratum] = 2.0
         for k in range(half, -1, -1):
