@@ -8,15 +8,16 @@ perturbed score within it can be drawn directly. The search takes the set with
 the best score, draws the path that has it, and splits the rest of the set by
 the first place at which a path differs.
 
-The lattice is a chain of short units: a run of letters, digits or symbols with
-the space before it. No piece crosses a unit's end, and runs over
-``UNIT_CHARS`` are cut, so memory stays bounded for texts of any length.
+The lattice is a chain of units, mostly words with the spaces before them. The text
+is cut only between characters that stand side by side in no piece, so no piece
+crosses a unit's end. Units over ``UNIT_CHARS`` are summed on a logarithmic scale,
+in time and memory linear in their length.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
 UNIT_CHARS = 24
-UNITS = re.compile(rf" ?[^\W\d_]{{1,{UNIT_CHARS}}}| ?(?:[^\s\w]|_){{1,{UNIT_CHARS}}}| ?\d{{1,{UNIT_CHARS}}}|\s")
 CACHED_UNITS = 600_000
+CACHED_CHARS = 100
 LIKELY = 1e-3
 OUTPUT_TOKENS = 2_000_000
 
@@ -82,14 +83,14 @@ Path = tuple[int, ...]
 
 @dataclass(slots=True)
 class Unit:
-    """One unit's best segmentation, its probability, and the number of segmentations.
+    """One unit's best segmentation, its log-probability, and the number of segmentations.
 
     ``others`` holds the likely other segmentations, once one of them was needed.
     """
 
     best: Path
-    share: float
-    ways: int
+    log_share: float
+    ways: float
     others: dict[Path, float] | None = None
 
 
@@ -102,6 +103,21 @@ class Lattice:
 
     def __post_init__(self) -> None:
         self.edges = lru_cache(maxsize=10_000)(self._edges)
+        self.sums = lru_cache(maxsize=16)(self._sums)
+        pairs = {pair for piece in self.vocabulary.ids for pair in zip(piece, piece[1:])}
+        # Per character its row or column in ``joined``; 0 stands for all that no piece joins.
+        self.left, self.right = (np.zeros(0x110000, np.uint16) for _ in range(2))
+        for table, chars in ((self.left, {a for a, _ in pairs}), (self.right, {b for _, b in pairs})):
+            table[[ord(c) for c in sorted(chars)]] = range(1, len(chars) + 1)
+        self.joined = np.zeros((int(self.left.max()) + 1, int(self.right.max()) + 1), bool)
+        for a, b in pairs:
+            self.joined[self.left[ord(a)], self.right[ord(b)]] = True
+
+    def cut(self, text: str) -> list[str]:
+        """The text's units: cut wherever no piece has both characters side by side."""
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = (np.flatnonzero(~self.joined[self.left[codes[:-1]], self.right[codes[1:]]]) + 1).tolist()
+        return [text[i:j] for i, j in zip([0, *ends], [*ends, len(text)])]
 
     def _bytes(self, char: str) -> tuple[Path, float]:
         codes = char.encode("utf-8", "surrogatepass")
@@ -109,6 +125,11 @@ class Lattice:
 
     def unit(self, text: str) -> Unit:
         """The unit's summary, computed once while it stays in the bounded cache."""
+        if len(text) > UNIT_CHARS:
+            found = self._long_unit(text)
+            if len(text) <= CACHED_CHARS:
+                self._keep(text, found)
+            return found
         weight_of, ids = self.vocabulary.weights.get, self.vocabulary.ids
         n = len(text)
         mass, ways, top, steps = [0.0] * n + [1.0], [0] * n + [1], [0.0] * n + [1.0], [0] * n
@@ -134,11 +155,72 @@ class Lattice:
             piece = ids.get(text[i:j])
             best += self._bytes(text[i])[0] if piece is None else (piece,)
             i = j
-        found = Unit(tuple(best), 1.0 if ways[0] == 1 else top[0] / mass[0], ways[0])
+        found = Unit(tuple(best), 0.0 if ways[0] == 1 else math.log(top[0] / mass[0]), ways[0])
+        self._keep(text, found)
+        return found
+
+    def _keep(self, text: str, unit: Unit) -> None:
         if len(self.units) >= CACHED_UNITS:
             self.units.clear()
-        self.units[text] = found
-        return found
+        self.units[text] = unit
+
+    def _steps(self, text: str, i: int) -> list[tuple[int, Path, float]]:
+        """(end, ids, weight) of every piece that starts at ``i``."""
+        weights, ids, found = self.vocabulary.weights, self.vocabulary.ids, []
+        for j in range(i + 1, len(text) + 1):
+            piece = text[i:j]
+            w = weights.get(piece)
+            if w is None:
+                break
+            if w:
+                found.append((j, (ids[piece],), w))
+        return found or [(i + 1, *self._bytes(text[i]))]
+
+    def _sums(self, text: str) -> tuple[array, array, array, array]:
+        """Per start: log-mass and number of the segmentations of the rest, and the best one's log-weight and first end."""
+        n = len(text)
+        mass, ways, top, ends = array("d", bytes(8 * n + 8)), array("d", bytes(8 * n + 8)), array("d", bytes(8 * n + 8)), array("q", bytes(8 * n + 8))
+        ways[n] = 1.0
+        for i in range(n - 1, -1, -1):
+            steps = self._steps(text, i)
+            mass[i] = mass[i + 1] + math.log(sum(w * math.exp(mass[j] - mass[i + 1]) for j, _, w in steps))
+            ways[i] = min(sum(ways[j] for j, _, _ in steps), 1e300)
+            top[i], ends[i] = max((math.log(w) + top[j], j) for j, _, w in steps)
+        return mass, ways, top, ends
+
+    def _long_unit(self, text: str) -> Unit:
+        mass, ways, top, ends = self.sums(text)
+        best, i = [], 0
+        while i < len(text):
+            piece = self.vocabulary.ids.get(text[i : ends[i]])
+            best += self._bytes(text[i])[0] if piece is None else (piece,)
+            i = ends[i]
+        return Unit(tuple(best), 0.0 if ways[0] == 1 else min(top[0] - mass[0], 0.0), ways[0])
+
+    def _draw_long(self, text: str, excluded: dict[Path, float], rng: np.random.Generator) -> tuple[Path, float]:
+        """As ``draw``, with probabilities relative to the path so far."""
+        mass, ways, _, _ = self.sums(text)
+        path, log_share, i = [], 0.0, 0
+        barred = list(excluded.items())
+        while i < len(text):
+            options = []
+            for j, codes, w in self._steps(text, i):
+                chance = w * math.exp(mass[j] - mass[i])
+                same = [(p, s) for p, s in barred if p[len(path) : len(path) + len(codes)] == codes]
+                left = max(chance - sum(s for _, s in same), 1e-12 * chance) if ways[j] > len(same) else 0.0
+                options.append((left, chance, j, codes, same))
+            u = rng.random() * sum(o[0] for o in options)
+            for left, chance, j, codes, same in options:
+                if left:
+                    taken = chance, j, codes, same
+                    u -= left
+                    if u < 0:
+                        break
+            chance, i, codes, same = taken
+            path += codes
+            log_share += math.log(chance)
+            barred = [(p, s / chance) for p, s in same]
+        return tuple(path), log_share
 
     def _edges(self, text: str) -> list[list[tuple[int, Path, float, float]]]:
         """Per start: (end, ids, weight, weight times the mass of what may follow)."""
@@ -159,17 +241,20 @@ class Lattice:
         return out
 
     def other(self, text: str, unit: Unit, rng: np.random.Generator) -> tuple[Path, float]:
-        """A segmentation of one unit, and its probability, drawn among all but the best."""
+        """A segmentation of one unit, and its log-probability, drawn among all but the best."""
+        best_share = math.exp(unit.log_share)
+        if len(text) > UNIT_CHARS:
+            return self._draw_long(text, {unit.best: best_share}, rng)
         if unit.others is None:
             unit.others = self._likely(text, unit.best)
-        u = rng.random() * (1.0 - unit.share)
+        u = rng.random() * (1.0 - best_share)
         for path, share in unit.others.items():
             u -= share
             if u < 0:
-                return path, share
+                return path, math.log(share)
         if len(unit.others) + 1 == unit.ways:
-            return path, share
-        return self.draw(text, {unit.best: unit.share, **unit.others}, rng)
+            return path, math.log(share)
+        return self.draw(text, {unit.best: best_share, **unit.others}, rng)
 
     def _likely(self, text: str, best: Path) -> dict[Path, float]:
         """Every segmentation but the best with at least ``LIKELY`` of the unit's mass, and perhaps more."""
@@ -184,15 +269,17 @@ class Lattice:
             open_paths += [(j, path + codes, weight * w) for j, codes, w, mass in edges[i] if weight * mass >= least]
         found.pop(best, None)
         if not found:
-            path, share = self.draw(text, {best: 1.0 - 1e-12}, np.random.default_rng(0))
-            found[path] = share
+            path, log_share = self.draw(text, {best: 1.0 - 1e-12}, np.random.default_rng(0))
+            found[path] = math.exp(log_share)
         return dict(sorted(found.items(), key=lambda e: -e[1]))
 
     def draw(self, text: str, excluded: dict[Path, float], rng: np.random.Generator) -> tuple[Path, float]:
-        """A segmentation of one unit, and its probability, drawn among those not excluded.
+        """A segmentation of one unit, and its log-probability, drawn among those not excluded.
 
         ``excluded`` maps segmentations to their probabilities; at least one other exists.
         """
+        if len(text) > UNIT_CHARS:
+            return self._draw_long(text, excluded, rng)
         edges = self.edges(text)
         whole = sum(e[3] for e in edges[0])
         path, weight, i = (), 1.0, 0
@@ -218,7 +305,7 @@ class Lattice:
             i, codes, w, _ = edges[i][k]
             path, weight = path + codes, weight * w
             barred = {p: s for p, s in barred.items() if p[: len(path)] == path}
-        return path, weight / whole
+        return path, math.log(weight / whole)
 
     def _open(self, text: str, i: int, path: Path, barred: dict[Path, float]) -> bool:
         """Whether some segmentation that goes on from ``path`` is not barred."""
@@ -249,7 +336,7 @@ class _Region:
 
     score: float
     base: list[Path]
-    shares: np.ndarray
+    logs: np.ndarray
     at: int
     excluded: dict[Path, float]
 
@@ -271,31 +358,32 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     if not text:
         return [Sample([], 0.0, 0.0)]
     known = lattice.units
-    names = UNITS.findall(" " + text)
+    names = lattice.cut(" " + text)
     units = [known.get(u) or lattice.unit(u) for u in names]
     best = [u.best for u in units]
-    best_share = np.fromiter((u.share for u in units), np.float64, len(units))
+    best_log = np.fromiter((u.log_share for u in units), np.float64, len(units))
+    best_share = np.exp(best_log)
 
     def complete(region: _Region) -> tuple[list[Path], np.ndarray]:
         """Draw the region's best path: units after ``at`` are free."""
         start = region.at + 1
-        paths, shares = region.base[:start] + best[start:], np.concatenate([region.shares[:start], best_share[start:]])
+        paths, logs = region.base[:start] + best[start:], np.concatenate([region.logs[:start], best_log[start:]])
         if region.excluded:
-            paths[region.at], shares[region.at] = lattice.draw(names[region.at], region.excluded, rng)
+            paths[region.at], logs[region.at] = lattice.draw(names[region.at], region.excluded, rng)
         for i in np.nonzero(rng.random(len(names) - start) >= best_share[start:])[0] + start:
-            paths[i], shares[i] = lattice.other(names[i], units[i], rng)
-        return paths, shares
+            paths[i], logs[i] = lattice.other(names[i], units[i], rng)
+        return paths, logs
 
     found: list[Sample] = []
-    regions = [_Region(float(-np.log(rng.exponential())), [], best_share[:0], -1, {})]
+    regions = [_Region(float(-np.log(rng.exponential())), [], best_log[:0], -1, {})]
     while regions and len(found) < k:
         region = max(regions, key=lambda r: r.score)
         regions.remove(region)
-        paths, shares = complete(region)
-        logs = np.log(shares)
+        paths, logs = complete(region)
         found.append(Sample(list(chain.from_iterable(paths)), float(logs.sum()), region.score))
         first = max(region.at, 0)
-        barred = shares[first:].copy()
+        shares = np.exp(logs[first:])
+        barred = shares.copy()
         if region.excluded:
             barred[0] += sum(region.excluded.values())
         rest = np.where(barred < 1.0, np.maximum(1.0 - barred, 1e-15), 0.0)
@@ -308,8 +396,8 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
         wanted = k + 1 - len(found)
         for i in np.argpartition(-scores, wanted)[:wanted] if len(scores) > wanted else range(len(scores)):
             if rest[i] > 0:
-                excluded = {**(region.excluded if i == 0 else {}), paths[first + i]: float(shares[first + i])}
-                regions.append(_Region(float(scores[i]), paths, shares, int(first + i), excluded))
+                excluded = {**(region.excluded if i == 0 else {}), paths[first + i]: float(shares[i])}
+                regions.append(_Region(float(scores[i]), paths, logs, int(first + i), excluded))
     if regions:
         threshold = max(r.score for r in regions)
         for s in found:
