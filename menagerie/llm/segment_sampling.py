@@ -16,6 +16,7 @@ in time and memory linear in their length.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from array import array
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 SPACE_MARK = "▁"
 UNIT_CHARS = 24
@@ -416,6 +418,12 @@ def piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
     return table | {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
 
 
+@lru_cache(maxsize=1)
+def shared_pieces(model_file: str) -> dict[int, bytes]:
+    """What each token id stands for, read once per Python worker."""
+    return piece_bytes(load_vocabulary(model_file, 1.0))
+
+
 def encode_samples(
     docs: DataFrame, model_file: str, k: int = 2, sharpness: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -473,3 +481,16 @@ def decode_samples(samples: DataFrame, model_file: str, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
 
     return rows.mapInArrow(batches, f"id {kind}, text string").withColumnRenamed("id", id_col)
+
+
+def with_decoded_digests(samples: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
+    """``samples`` with ``text_sha256``, the digest of the text that each row's token ids decode to."""
+    at = samples.columns.index(ids_col)
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = shared_pieces(model_file)
+        for batch in source:
+            digests = [hashlib.sha256(decode(ids.as_py() or [], pieces).encode("utf-8", "surrogatepass")).hexdigest() for ids in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], names=[*batch.schema.names, "text_sha256"])
+
+    return samples.mapInArrow(batches, StructType([*samples.schema.fields]).add("text_sha256", StringType()))
