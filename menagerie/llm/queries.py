@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from menagerie.llm import (
     content_dedup,
     curriculum,
+    fill_in_middle,
     language_id,
     license_scan,
+    main_text,
     quality_rules,
     secret_scan,
     segment_sampling,
     sharding,
     simhash,
+    source_divergence,
     url_filter,
 )
 from menagerie.sources.tables import read_table
@@ -135,3 +138,23 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     plan = curriculum.plan_mix(docs, SOURCE_SCHEDULES, budget=1.5, max_repeats=2)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "uses")
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by digests of the output and of the text restored from it."""
+    found = fill_in_middle.move_middles(read_table(spark, root, "documents", ["doc_id", "text"]))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and other parts around it."""
+    found = main_text.extract_main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the 50 terms that each source overuses most."""
+    return source_divergence.audit_sources(read_table(spark, root, "documents", ["text", "lang", "source"]))
