@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from menagerie.llm.common import settled
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What lies between terms: ASCII characters other than letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE, SMOOTHING = 1_000_000_000, 5
 MIN_DOCS, TOP_TERMS = 30, 50
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,7 +27,9 @@ _MARK = "\x00"
 
 def terms_of(text: Column) -> Column:
     """The text's runs of letters and non-ASCII characters, A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(TERM), F.lit(0))
+    # The much faster lower() changes nothing but A-Z where all characters are ASCII.
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+    return F.array_remove(F.split(folded, BETWEEN), "")
 
 
 def group_counts(docs: DataFrame, min_docs: int) -> DataFrame:
