@@ -17,11 +17,13 @@ from menagerie.functions import (
     is_json_object, json_string, object_bucket, object_key, object_stem, strict_json_int, url_id, url_resource,
 )
 from menagerie.operators import first_by, global_row_numbers
-from menagerie.plans import extract, loads, marts, normalize, refresh, reports
-from menagerie.plans.galaxy import Galaxy, row_counts
-from menagerie.plans.staging import materialize_records, read_staging, stage, write_staging
+from menagerie.plans import constraints, extract, loads, marts, normalize, population, refresh, reports
+from menagerie.plans.document_history import document_history
+from menagerie.plans.galaxy import Galaxy, batch_path, row_counts
+from menagerie.plans.species_backfill import backfill_species
+from menagerie.plans.staging import STAGING_TABLES, materialize_records, stage, write_staging
 from menagerie.plans.warehouse import Warehouse
-from menagerie.sources import catalog, fetch_log, landed, snapshots, tables
+from menagerie.sources import catalog, crawl, fetch_log, landed, snapshots, tables
 
 
 # ---------------------------------------------------------------- inputs
@@ -62,6 +64,20 @@ def detail_fetch(spark: SparkSession, root: str) -> DataFrame:
     return fetch_log.latest_success(tables.creature_docs(spark, root), entries)
 
 
+def crawl_catalog(spark: SparkSession, root: str, request: crawl.Requester | None = None, folder: str | None = None,
+                  listing_url: str = "catalog:/creature/") -> DataFrame:
+    """Every listed creature document, requested until it is there or known to be gone.
+
+    ``request`` answers the requests (see ``crawl.live_answers``); without it the stored
+    listing and fetch log answer them. Start again on the same ``folder`` after a stop.
+    """
+    folder = folder or config.run_dir(spark, "crawl")
+    if request is None:
+        entries = extract.listing_of(_listing(spark, root), "creature")
+        request = crawl.recorded_answers(entries, tables.creature_docs(spark, root), f"{folder}/log")
+    return crawl.crawl(spark, listing_url, request, folder)
+
+
 def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per requested url: attempts, successes, throttling, errors and latest status."""
     return fetch_log.fetch_outcomes(tables.creature_docs(spark, root))
@@ -136,6 +152,11 @@ def normalize_type(spark: SparkSession, root: str) -> DataFrame:
     return catalog.type_records_from_listing(tables.catalog_pages(spark, root))
 
 
+def creature_document_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every creature document, with its content and the time it was valid."""
+    return document_history(tables.creature_docs(spark, root))
+
+
 def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
     """Successful creature responses that cannot be normalised, with a reason.
 
@@ -306,6 +327,22 @@ def load_galaxy_schema(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(spark, _galaxy(spark, root, "galaxy").all())
 
 
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break each declared primary and foreign key of the storage tables."""
+    return constraints.constraint_audit(_galaxy(spark, root, "constraint_audit").all())
+
+
+def backfill_unlisted_species(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Species missing from storage, resolved from their own documents and loaded with their creatures.
+
+    Loads the landed files into ``warehouse`` first if it is empty; without it a new one is made.
+    """
+    store = Warehouse(spark, warehouse or config.run_dir(spark, "species_backfill"))
+    if store.version() is None:
+        store.load_landed(tables.staged_files(spark, root))
+    return backfill_species(spark, store, tables.species_docs(spark, root))
+
+
 def dimension_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Kept creature records with their species surrogate id."""
     g = _galaxy(spark, root, "key_lookup")
@@ -414,6 +451,13 @@ def mart_type_by_generation(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("type_by_generation")
 
 
+def type_population_by_generation(spark: SparkSession, root: str) -> DataFrame:
+    """Creatures that hold each type in each landed generation."""
+    g = _galaxy(spark, root, "type_population")
+    generations = g.sets.generation.where(F.col("id").isNotNull())
+    return population.type_population(generations, g.types(), g.type_history(), g.creatures(), g.species())
+
+
 def creature_profile(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per stored creature."""
     g = _galaxy(spark, root, "creature_profile")
@@ -590,15 +634,16 @@ def warehouse_lifecycle(spark: SparkSession, root: str, warehouse: str | None =
 
 
 def publish_layered_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Load storage, then register staging, storage and mart objects by name."""
+    """Load storage, then publish staging tables, storage tables and mart views for all sessions."""
     from menagerie.plans.catalog import publish_layers
-    from menagerie.plans.staging import STAGING_TABLES
 
     g = _galaxy(spark, root, "catalog")
-    write_staging(stage(tables.staged_files(spark, root)), g.root)
-    rows = read_staging(spark, g.root).select("collection", "load_id", "file_name", "payload", "loaded_by", "loaded_at")
-    staging = {name: rows.where(F.col("collection") == c) for c, name in STAGING_TABLES.items()}
-    return publish_layers(spark, staging, g.all())
+    loaded = g.all()
+    rows = stage(tables.staged_files(spark, root))
+    folder = f"{g.root}/published"
+    rows.withColumn("_of", F.col("collection")).write.partitionBy("_of").parquet(folder)
+    staging = {name: (f"{folder}/_of={c}", rows.schema) for c, name in STAGING_TABLES.items()}
+    return publish_layers(spark, staging, {t: (batch_path(g.root, t, 0), loaded[t].schema) for t in loaded})
 
 
 # ---------------------------------------------------------------- streaming

@@ -57,8 +57,3 @@ def write_staging(staged_rows: DataFrame, root: str, mode: str = "append") -> di
     base = f"{root.rstrip('/')}/staging"
     staged_rows.write.mode(mode).partitionBy("collection").parquet(base)
     return {c: f"{base}/collection={c}" for c in STAGING_TABLES}
-
-
-def read_staging(spark: SparkSession, root: str) -> DataFrame:
-    """All staging rows, with their collection."""
-    return spark.read.parquet(f"{root.rstrip('/')}/staging")

@@ -15,6 +15,7 @@ CATALOG_PAGE_COLUMNS = [
 ]
 FETCH_LOG_COLUMNS = ["fetch_id", "url", "fetched_at", "status", "body"]
 STAGED_FILE_COLUMNS = ["load_id", "file_name", "amnd_user", "amnd_date", "json_data"]
+STAGED_FILE_DDL = "load_id bigint, file_name string, amnd_user string, amnd_date timestamp, json_data string"
 
 # The parts of a creature detail document that the workload reads; every
 # other field of the (large) document is skipped by the parser.

@@ -27,3 +27,7 @@ def generation_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "staged_files", schemas.STAGED_FILE_COLUMNS)
+
+
+def species_docs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "species_docs", schemas.FETCH_LOG_COLUMNS)

@@ -3,7 +3,8 @@
 import datetime as dt
 import json
 
-from menagerie import jobs
+from menagerie import jobs, schemas
+from menagerie.plans import marts
 from menagerie.plans.galaxy import read_storage
 from menagerie.plans.warehouse import Warehouse
 from menagerie.streaming.batch_load import stream_load
@@ -61,12 +62,26 @@ def test_creature_before_its_species_and_type(spark, scratch):
     assert tables["stats"].count() == 1 and tables["creature_moves"].count() == 1
 
 
-def test_published_objects_by_name(spark, scratch):
-    objects = jobs.publish_layered_catalog(spark, write_tables(spark, scratch)).collect()
-    assert len(objects) == 14
-    files = spark.sql("SELECT collection, load_id FROM stg_generations").collect()
-    assert [tuple(r) for r in files] == [("generation", 12)]
-    assert spark.sql("SELECT count(*) FROM creatures").first()[0] == 5
+def test_published_objects_answer_in_other_sessions(spark, scratch):
+    folder = write_tables(spark, scratch)
+    spark.range(1).createOrReplaceTempView("species")
+    for _ in range(2):
+        objects = jobs.publish_layered_catalog(spark, folder).collect()
+    assert len(objects) == 14 and {r.object_name: r.object_kind for r in objects}["species"] == "table"
+    other = spark.newSession()
+    assert [tuple(r) for r in other.sql("SELECT collection, load_id FROM stg_generations").collect()] == [("generation", 12)]
+    tables = {t: other.table(t) for t in schemas.STORAGE_TABLES}
+    assert [tables[t].count() for t in tables] == [4, 4, 5, 6, 5, 8, 10]
+    assert spark.table("species").columns == ["species_id", "species_name", "first_generation"]
+    expected = {
+        "count_by_type": marts.count_by_type(tables["types"], tables["type_history"]),
+        "count_by_move": marts.count_by_move(tables["moves"], tables["creature_moves"]),
+        "total_stats_rating": marts.total_stats_rating(tables["creatures"], tables["stats"]),
+        "type_by_generation": marts.type_by_generation(tables["types"], tables["type_history"]).orderBy("type_name"),
+    }
+    for name, rows in expected.items():
+        got = other.table(name).orderBy("type_name") if name == "type_by_generation" else other.table(name)
+        assert got.dtypes == rows.dtypes and got.collect() == rows.collect()
 
 
 def test_daily_runs_on_one_warehouse(spark, scratch, data_dir):
