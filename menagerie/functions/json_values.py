@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+_END = "end of text"
+
+
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as one JSON value; NULL when it is broken or goes on after the value.
+
+    Spark's parser stops after the first value. Here the text is the first element of a
+    longer array, which breaks if anything follows the value.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    first = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))
+    # inside transform the text is parsed once, though the value is used twice
+    return F.get(F.transform(F.array(array), first), 0)
+
+
 def json_typed(value: Column, path: str, type_name: str) -> Column:
     """The value at ``path`` cast to ``type_name``; NULL when absent or not castable."""
     return F.try_variant_get(value, path, type_name)

@@ -104,7 +104,7 @@ def json_array_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def url_id_extract(spark: SparkSession, root: str) -> DataFrame:
     """Resource word and integer id of every distinct catalog url."""
-    listed = catalog.listing_entries(tables.catalog_pages(spark, root)).select("url")
+    listed = _listing(spark, root).select("url")
     urls = listed.unionByName(tables.creature_docs(spark, root).select("url")).unionByName(
         tables.generation_docs(spark, root).select("url")
     ).where(F.col("url").isNotNull()).distinct()
@@ -562,28 +562,37 @@ def _tail(spark, root):
     return extract.offset_incremental_extract(_listing(spark, root), _records(spark, root))
 
 
-def _append_job(spark, rows: DataFrame, collection: str, label: str, schema) -> DataFrame:
+def _append_job(spark, root, collection: str, rows_of, folder: str | None) -> DataFrame:
+    """Write the tail past all saved records as one more increment in ``folder``, or nothing.
+
+    Saved are the landed records and the increments that ``folder`` already has.
+    """
+    folder, schema = folder or config.run_dir(spark, f"append_{collection}"), refresh.SNAPSHOT_SCHEMAS[collection]
+    added = spark.createDataFrame([], schema)
+    for increment in snapshots.committed_children(spark, f"{folder}/{collection}", "v="):
+        added = added.unionByName(snapshots.read_snapshot_version(spark, increment, schema))
+    saved = _records(spark, root).select("collection", "id").unionByName(added.select(F.lit(collection).alias("collection"), "id"))
+    tail = rows_of(spark, root, extract.offset_incremental_extract(_listing(spark, root), saved))
+    # a position without a document leaves the count behind, so the tail can begin with rows of an earlier increment
+    rows = tail.join(added.select("position").distinct(), "position", "left_anti").select(schema.names)
     if rows.isEmpty():
         return spark.createDataFrame([], schema)
-    return _snapshot_job(spark, rows, collection, label)
+    return snapshots.read_snapshot_version(spark, snapshots.write_snapshot(rows, folder, collection), schema)
 
 
-def append_creature_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Creature tail past the saved count, written as a new snapshot file."""
-    return _append_job(spark, _creature_rows(spark, root, _tail(spark, root)), "creature", "append_creature",
-                       schemas.CREATURE_SNAPSHOT)
+def append_creature_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Creature tail past the saved count, written next to the increments in ``folder``."""
+    return _append_job(spark, root, "creature", _creature_rows, folder)
 
 
-def append_generation_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Generation tail past the saved count, written as a new snapshot file."""
-    return _append_job(spark, _generation_rows(spark, root, _tail(spark, root)), "generation",
-                       "append_generation", schemas.GENERATION_SNAPSHOT)
+def append_generation_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Generation tail past the saved count, written next to the increments in ``folder``."""
+    return _append_job(spark, root, "generation", _generation_rows, folder)
 
 
-def append_type_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Type tail past the saved count, written as a new snapshot file."""
-    return _append_job(spark, _type_rows(spark, root, _tail(spark, root)), "type", "append_type",
-                       schemas.TYPE_SNAPSHOT)
+def append_type_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Type tail past the saved count, written next to the increments in ``folder``."""
+    return _append_job(spark, root, "type", _type_rows, folder)
 
 
 def snapshot_union_all(spark: SparkSession, root: str) -> DataFrame:

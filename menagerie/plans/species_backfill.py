@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.functions import is_json_object, json_string, url_id, url_resource
+from menagerie.functions import is_json_object, json_string, parse_whole_json, url_id, url_resource
 from menagerie.operators import latest_by
 from menagerie.plans.catalog import publish_marts
 from menagerie.plans.warehouse import Warehouse
@@ -16,7 +16,7 @@ def species_generations(log: DataFrame) -> DataFrame:
 
     A document counts when its name is text and its generation's url ends in a number.
     """
-    document = log.where(F.col("status") == 200).withColumn("_doc", F.try_parse_json("body")).where(is_json_object(F.col("_doc")))
+    document = log.where(F.col("status") == 200).withColumn("_doc", parse_whole_json(F.col("body"))).where(is_json_object(F.col("_doc")))
     generation = json_string(F.col("_doc"), "$.generation.url")
     named = document.select(
         "fetched_at", "fetch_id", json_string(F.col("_doc"), "$.name").alias("species_name"),

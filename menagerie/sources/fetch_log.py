@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.functions import is_json_object, parse_whole_json
 from menagerie.operators import latest_by
 
 # A field of the wrong JSON type becomes NULL while the rest of the document
@@ -20,8 +21,8 @@ _PARSE = {"mode": "PERMISSIVE"}
 def parse_documents(log: DataFrame, schema) -> DataFrame:
     """Successful rows with ``doc`` = parsed body and ``is_object`` = body is a JSON object."""
     ok = log.where(F.col("status") == 200)
-    # json_object_keys is NULL unless the text is one well-formed JSON object
-    is_object = F.json_object_keys("body").isNotNull()
+    # unlike from_json, this rejects text that goes on after the object
+    is_object = is_json_object(parse_whole_json(F.col("body")))
     # The parse runs inside a generator so that later filters on its fields
     # cannot be pushed below it, which would parse every body once per filter.
     parsed = F.struct(F.from_json("body", schema, _PARSE).alias("doc"), is_object.alias("is_object"))
@@ -32,11 +33,13 @@ def latest_success(log: DataFrame, urls: DataFrame) -> DataFrame:
     """For each row of ``urls`` (position, url), the latest status-200 fetch of that url.
 
     The log is reduced to one row per url before the join, so repeated polls
-    of one url never reach the join.
+    of one url never reach the join. Bodies are read for the winners only.
     """
-    ok = log.where(F.col("status") == 200).select("url", "fetch_id", "fetched_at", "body")
-    winners = latest_by(ok, ["url"], ["fetched_at", "fetch_id"], ["fetch_id", "fetched_at", "body"])
-    return urls.join(winners, "url", "left").select("position", "url", "fetch_id", "fetched_at", "body")
+    ok = log.where(F.col("status") == 200).select("url", "fetch_id", "fetched_at")
+    winners = latest_by(ok, ["url"], ["fetched_at", "fetch_id"], ["fetch_id", "fetched_at"])
+    bodies = log.where(F.col("status") == 200).select("fetch_id", "body")
+    found = urls.join(winners, "url", "left").join(bodies, "fetch_id", "left")
+    return found.select("position", "url", "fetch_id", "fetched_at", "body")
 
 
 def fetch_outcomes(log: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions import json_int, json_string, json_typed
+from menagerie.functions import json_int, json_string, json_typed, parse_whole_json
 from menagerie.operators import first_by
 
 # A snapshot's last path segment is "<collection>-<anything>.json", case-sensitive.
@@ -33,7 +33,7 @@ def routed(staged: DataFrame) -> DataFrame:
 
 def parsed_arrays(staged: DataFrame) -> DataFrame:
     """Routed rows with ``items`` = the payload's elements, NULL unless it is a JSON array."""
-    items = F.try_variant_get(F.try_parse_json("json_data"), "$", "array<variant>")
+    items = F.try_variant_get(parse_whole_json(F.col("json_data")), "$", "array<variant>")
     return routed(staged).withColumn("items", items)
 
 

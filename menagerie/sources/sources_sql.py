@@ -57,7 +57,7 @@ SELECT load_id, file_name, original_load_id FROM c WHERE load_id <> original_loa
 
 URL_ID_EXTRACT_SQL = LISTING_CTES + r"""
 , urls AS (
-  SELECT url FROM entries UNION SELECT url FROM creature_docs UNION SELECT url FROM generation_docs
+  SELECT url FROM listing UNION SELECT url FROM creature_docs UNION SELECT url FROM generation_docs
 )
 SELECT url,
        nullif(regexp_extract(url, '^.*/(creature|generation|type)/([0-9]+)/?$', 1), '') AS resource,

@@ -16,6 +16,7 @@ from menagerie.plans import marts
 from menagerie.plans.galaxy import read_storage, row_counts
 from menagerie.plans.incremental import ensure_tables, load_batch
 from menagerie.plans.staging import materialize_records
+from menagerie.sources.snapshots import latest_version
 from menagerie.streaming.sources import run_until_caught_up, stream_table
 
 
@@ -28,7 +29,8 @@ def load_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     if publish_count_by_type:
         tables = read_storage(spark, root, before_batch=batch_id + 2)
         mart = marts.count_by_type(tables["types"], tables["type_history"])
-        mart.write.mode("overwrite").parquet(f"{root}/marts/count_by_type")
+        # a version of its own: readers keep the one before until this is complete
+        mart.write.mode("overwrite").parquet(f"{root}/marts/count_by_type/v={batch_id:012d}")
 
 
 def stream_load(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -43,6 +45,9 @@ def stream_load(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 
 def published_count_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """The count-by-type mart as last published by ``stream_load``."""
-    return spark.read.parquet(f"{root}/marts/count_by_type").orderBy(
-        *marts._mart_order("creature_amount", "type_name"))
+    """The count-by-type mart as last published by ``stream_load``; empty before the first batch."""
+    version = latest_version(spark, f"{root}/marts", "count_by_type")
+    if version is None:
+        tables = read_storage(spark, root)
+        return marts.count_by_type(tables["types"], tables["type_history"])
+    return spark.read.parquet(version).orderBy(*marts._mart_order("creature_amount", "type_name"))

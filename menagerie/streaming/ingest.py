@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from menagerie.operators import first_by
 from menagerie.sources import landed
-from menagerie.streaming.sources import run_until_caught_up, stream_table
+from menagerie.streaming.sources import path_exists, run_until_caught_up, stream_table
 
 STAGED_COLUMNS = ["collection", "load_id", "file_name", "amnd_date", "payload", "loaded_by", "loaded_at"]
 
@@ -31,16 +31,10 @@ def read_staging(spark: SparkSession, staging: str, before_batch: int | None = N
                     ["load_id", "amnd_date", "payload", "loaded_by", "loaded_at"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str) -> None:
     """Land one micro-batch of staged rows; a no-op when nothing new arrives."""
     arriving = landed.landed_once(batch)
-    if _exists(spark, staging):
+    if path_exists(spark, staging):
         before = spark.read.option("basePath", staging).parquet(staging).where(F.col("batch_id") < batch_id)
         earlier = before.select("collection", "file_name", F.col("amnd_date").alias("_d"), F.col("load_id").alias("_l"))
         cond = [
@@ -48,7 +42,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging: st
             F.struct(earlier["_d"], earlier["_l"]) <= F.struct(arriving["amnd_date"], arriving["load_id"]),
         ]
         arriving = arriving.join(earlier, cond, "left_anti")
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    now = _dt.datetime.now(_dt.timezone.utc)
     rows = arriving.select(
         "collection", "load_id", "file_name", "amnd_date", F.col("json_data").alias("payload"),
         F.current_user().alias("loaded_by"), F.lit(now).cast("timestamp").alias("loaded_at"),
@@ -64,7 +58,7 @@ def auto_ingest(spark: SparkSession, source: str, staging: str, checkpoint: str,
     stream = stream_table(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, i: land_batch(spark, df, i, staging))
     run_until_caught_up(writer, checkpoint)
-    if not _exists(spark, staging):
+    if not path_exists(spark, staging):
         return spark.createDataFrame([], "collection string, load_id bigint, file_name string, payload string, "
                                          "loaded_by string, loaded_at timestamp")
     return read_staging(spark, staging).select("collection", "load_id", "file_name", "payload", "loaded_by", "loaded_at")

@@ -33,10 +33,12 @@ def test_history_and_validation(spark):
         (5, "u5", t, 200, doc(5).replace('"id": 5', '"id": "5"')),
         (6, "u6", t, 200, doc(6, past_types=True)),
         (7, "u7", t, 429, None),
+        (8, "u8", t, 200, doc(8) + " trailing"),
+        (9, "u9", t, 200, doc(9) + "}"),
     ]
     log = spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp, status int, body string")
     reasons = {r.fetch_id: r.reason for r in parsed_creature_documents(log).collect()}
-    assert reasons == {1: None, 2: None, 3: None, 4: "unparsable", 5: "bad_id", 6: "missing_field"}
+    assert reasons == {1: None, 2: None, 3: None, 4: "unparsable", 5: "bad_id", 6: "missing_field", 8: "unparsable", 9: "unparsable"}
     recs = {r.fetch_id: r for r in normalize_creature(valid_creature_documents(log)).collect()}
     assert recs[1].types_by_generation == {0: ["a"], 6: ["c"]}
     assert recs[2].types_by_generation == {0: ["fire"], 3: ["water"], 6: ["water", "fairy"]}

@@ -1,3 +1,5 @@
+import os
+
 from menagerie import jobs
 from menagerie.functions.history import valid_from_entries
 from menagerie.plans.normalize import normalize_generation
@@ -22,3 +24,11 @@ def test_unreadable_generation_drops_only_its_own_key(spark):
         named_struct('generation', named_struct('url', 'g/x/'), 'types', array(named_struct('type', named_struct('name', 'ice')))))"""
     row = spark.range(1).select(valid_from_entries(F.expr(past), F.array(F.lit("rock"))).alias("e")).first()
     assert [(e.valid_from, e.types) for e in row.e] == [(0, ["fire"]), (3, ["ice"])]
+
+
+def test_increments_stay_side_by_side(spark, scratch, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = jobs.append_creature_snapshot(spark, root, scratch).collect()
+    files = {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names}
+    assert first and jobs.append_creature_snapshot(spark, root, scratch).count() == 0
+    assert {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names} == files

@@ -1,11 +1,13 @@
 """Streaming jobs fed in several arrivals, replayed and restarted."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from menagerie import jobs
 from menagerie.plans.galaxy import read_storage
+from menagerie.streaming import folder_landing
 from menagerie.streaming.batch_load import stream_load
 from menagerie.streaming.fanout import fan_out
 from menagerie.streaming.ingest import auto_ingest
@@ -63,3 +65,46 @@ def test_fanout_each_consumer_once(spark, scratch):
     assert pairs.where(F.col("count") != 1).count() == 0
     per = dict(tuple(r) for r in out.groupBy("consumer").count().collect())
     assert per["species"] == 1 and per["types"] == 1 and per["moves"] == 6
+
+
+def drop(folder, name, text):
+    path = os.path.join(folder, "in", name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as out:
+        out.write(text)
+
+
+def test_files_of_a_folder_land_once(spark, scratch):
+    folder = os.path.join(scratch, "drop")
+    land = lambda: folder_landing.land_folder(spark, folder, f"{scratch}/stg", f"{scratch}/cp", max_files_per_trigger=1)
+    assert land().count() == 0 and folder_landing.read_folder(spark, folder).count() == 0
+    drop(folder, "creature-1.json", '[{"id": 1}, {"id": 2}]')
+    drop(folder, "type-1.json", "")
+    assert land().count() == 2
+    drop(folder, "deeper/creature-2.json", '{"id": "ü"}')
+    drop(folder, "creature.json", "[]")
+    land()
+    found = {r.file_name.rpartition("/in/")[2]: tuple(r)[1:] for r in folder_landing.receipts(land()).collect()}
+    assert found == {
+        "creature-1.json": ("creature", 22, '[{"id": 1}, {"id": 2}]', "loaded", 2),
+        "type-1.json": ("type", 0, None, "empty", 0),
+        "deeper/creature-2.json": ("creature", 12, '{"id": "ü"}', "unparsable", 0),
+    }
+    assert folder_landing.read_folder(spark, folder).count() == 3
+
+
+def test_empty_source_publishes_an_empty_mart(spark, scratch):
+    spark.createDataFrame([], STAGED_DDL).write.parquet(f"{scratch}/staged_files.parquet")
+    assert jobs.streaming_count_by_type(spark, scratch).collect() == []
+
+
+def test_landing_time_ignores_the_time_zone(spark, scratch, monkeypatch):
+    arrive(spark, f"{scratch}/landing", staged_rows()[:1], "a")
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        row = auto_ingest(spark, f"{scratch}/landing", f"{scratch}/stg", f"{scratch}/cp").select(F.unix_seconds("loaded_at")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(row[0] - time.time()) < 600
