@@ -699,3 +699,12 @@ def current_document_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     run = config.run_dir(spark, "document_upsert")
     return upsert_documents(spark, _table_file(root, "creature_docs"), f"{run}/current", f"{run}/checkpoint")
+
+
+def continuous_creature_extract(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each creature once it is listed and fetched, from both tables as streams; goes on in the same ``folder``."""
+    from menagerie.streaming.new_creatures import follow_new_creatures
+    from menagerie.streaming.sources import stream_table
+
+    pages, log = (stream_table(spark, _table_file(root, name)) for name in ("catalog_pages", "creature_docs"))
+    return follow_new_creatures(spark, pages, log, folder or config.run_dir(spark, "new_creatures"))
