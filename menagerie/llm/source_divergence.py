@@ -16,39 +16,44 @@ from pyspark.sql import functions as F
 
 from menagerie.llm.common import settled
 
-# What lies between terms: ASCII characters other than letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What lies between terms in lower case: ASCII characters other than a to z.
+BETWEEN = r"[\x00-\x60\x7B-\x7F]+"
 SCALE, SMOOTHING = 1_000_000_000, 5
 MIN_DOCS, TOP_TERMS = 30, 50
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Parts a language's name from a term; no term contains it.
-_MARK = "\x00"
+# Contains a character that no term has.
+_NO_TERM = "\x00"
 
 
 def terms_of(text: Column) -> Column:
-    """The text's runs of letters and non-ASCII characters, A-Z in lower case."""
+    """The text's runs of letters and non-ASCII characters, A-Z in lower case.
+
+    There may be an empty string at either end.
+    """
     # The much faster lower() changes nothing but A-Z where all characters are ASCII.
     folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
-    return F.array_remove(F.split(folded, BETWEEN), "")
+    return F.split(folded, BETWEEN)
 
 
 def group_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``n``: occurrences of each kept term in each group, zeros left out.
 
-    The terms are counted under their language's name, so one vocabulary holds those
-    of all languages apart.
+    One vocabulary serves all languages: it has every term found in ``min_docs``
+    documents, hence all that one language has in so many. The vectors' entries also
+    count each language's documents, and these counts decide what the language keeps.
     """
-    named = docs.select("lang", "source", F.transform(terms_of(F.col("text")), lambda t: F.concat("lang", F.lit(_MARK), t)).alias("terms"))
-    # A vocabulary cannot be empty: these rows put a term into it that no document has.
-    filler = docs.sparkSession.range(min_docs).select(F.array(F.lit(_MARK)).alias("terms"))
+    named = docs.select("lang", "source", terms_of(F.col("text")).alias("terms"))
+    # A vocabulary cannot be empty: these rows put a string into it that no document has.
+    filler = docs.sparkSession.range(min_docs).select(F.array(F.lit(_NO_TERM)).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=2**31 - 1)
     model = vectorizer.fit(named.select("terms").unionByName(filler))
     counts = F.unwrap_udt("counts")
     entries = F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("n"))
-    sums = model.transform(named).select("lang", "source", F.inline(entries)).groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("n"))
-    words = pd.DataFrame({"term": [w.rpartition(_MARK)[2] for w in model.vocabulary]})
-    vocabulary = docs.sparkSession.createDataFrame(words.reset_index(), "index int, term string")
-    return sums.join(vocabulary, "index").select("lang", "source", "term", "n")
+    found = model.transform(named).select("lang", "source", F.inline(entries)).groupBy("lang", "source", "index")
+    sums = settled(found.agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("docs")))
+    kept = sums.groupBy("lang", "index").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "index")
+    vocabulary = docs.sparkSession.createDataFrame(pd.DataFrame({"term": model.vocabulary}).reset_index(), "index int, term string")
+    return sums.join(kept, ["lang", "index"]).join(vocabulary.where("term <> ''"), "index").select("lang", "source", "term", "n")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
