@@ -50,10 +50,11 @@ def group_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     counts = F.unwrap_udt("counts")
     entries = F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("n"))
     found = model.transform(named).select("lang", "source", F.inline(entries)).groupBy("lang", "source", "index")
-    sums = settled(found.agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("docs")))
-    kept = sums.groupBy("lang", "index").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "index")
+    sums = found.agg(F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("docs"))
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "index"))
+    kept = sums.withColumn("docs", in_lang).where(F.col("docs") >= min_docs)
     vocabulary = docs.sparkSession.createDataFrame(pd.DataFrame({"term": model.vocabulary}).reset_index(), "index int, term string")
-    return sums.join(kept, ["lang", "index"]).join(vocabulary.where("term <> ''"), "index").select("lang", "source", "term", "n")
+    return kept.join(vocabulary.where("term <> ''"), "index").select("lang", "source", "term", "n")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
