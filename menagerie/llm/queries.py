@@ -104,8 +104,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two distinct sampled subword segmentations of every document, and the digest of the text that each decodes to."""
-    samples = segment_sampling.encode_samples(read_table(spark, root, "documents", ["doc_id", "text"]), piece_model_file(), k=2)
-    return segment_sampling.with_decoded_digests(samples, piece_model_file())
+    return segment_sampling.encode_samples(read_table(spark, root, "documents", ["doc_id", "text"]), piece_model_file(), k=2, decoded=True)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

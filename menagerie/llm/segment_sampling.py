@@ -19,22 +19,20 @@ from __future__ import annotations
 import hashlib
 import math
 from array import array
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE_MARK = "▁"
 UNIT_CHARS = 24
-CACHED_UNITS = 600_000
-CACHED_CHARS = 100
+CACHE_BYTES = 160_000_000
 LIKELY = 1e-3
 OUTPUT_TOKENS = 2_000_000
 
@@ -43,12 +41,12 @@ OUTPUT_TOKENS = 2_000_000
 class Vocabulary:
     """Pieces with plain spaces, their relative weights, and the ids of the 256 byte pieces.
 
-    ``weights`` also maps proper beginnings of pieces, to 0, so a search for pieces
-    can stop at the first string without an entry.
+    ``tree`` finds the pieces that start at a place character by character: each entry
+    has the weight and id of the piece that ends there, or 0 and -1, and what may follow.
     """
 
     ids: dict[str, int]
-    weights: dict[str, float]
+    tree: dict[str, list]
     byte_ids: list[int]
     byte_weight: float
 
@@ -75,36 +73,77 @@ def load_vocabulary(model_file: str, sharpness: float) -> Vocabulary:
             piece = piece.replace(SPACE_MARK, " ")
             ids[piece] = i
             weights[piece] = (1 / (1 - score) if ranked else math.exp(score)) ** sharpness
-    lowest = min(weights.values())
-    starts = {piece[:end]: 0.0 for piece in ids for end in range(1, len(piece))}
-    return Vocabulary(ids, starts | weights, byte_ids, lowest)
+    tree: dict[str, list] = {}
+    for piece, i in ids.items():
+        level = tree
+        for char in piece:
+            entry = level.setdefault(char, [0.0, -1, {}])
+            level = entry[2]
+        entry[:2] = weights[piece], i
+    return Vocabulary(ids, tree, byte_ids, min(weights.values()))
 
 
 Path = tuple[int, ...]
 
 
-@dataclass(slots=True)
-class Unit:
-    """One unit's best segmentation, its log-probability, and the number of segmentations.
+class _Numbers(dict):
+    """Unit texts and their numbers; a text not asked for before is numbered first."""
 
-    ``others`` holds the likely other segmentations, once one of them was needed.
-    """
+    def __init__(self, number: Callable[[str], int]):
+        super().__init__()
+        self.number = number
+
+    def __missing__(self, text: str) -> int:
+        self[text] = found = self.number(text)
+        return found
+
+
+class PathTable:
+    """Segmentations of units by number, in flat arrays: token ids, log-probabilities, numbers of ways."""
+
+    def __init__(self) -> None:
+        self.tokens, self.ends = array("i"), array("q", [0])
+        self.log_shares, self.ways = array("d"), array("d")
+
+    def add(self, path: Path, log_share: float, ways: float = 0.0) -> int:
+        """The number of a new entry; ``ways`` counts its unit's segmentations, where known."""
+        self.tokens.extend(path)
+        self.ends.append(len(self.tokens))
+        self.log_shares.append(log_share)
+        self.ways.append(ways)
+        return len(self.ways) - 1
 
-    best: Path
-    log_share: float
-    ways: float
-    others: dict[Path, float] | None = None
+    def path(self, number: int) -> Path:
+        return tuple(self.tokens[self.ends[number] : self.ends[number + 1]])
+
+    def logs(self, numbers: np.ndarray) -> np.ndarray:
+        return np.frombuffer(self.log_shares, np.float64)[numbers]
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """Token ids of the entries, one after the other."""
+        ends = np.frombuffer(self.ends, np.int64)
+        begins = ends[numbers]
+        sizes = ends[numbers + 1] - begins
+        through = np.cumsum(sizes)
+        return np.frombuffer(self.tokens, np.int32)[np.arange(through[-1]) + np.repeat(begins - through + sizes, sizes)]
+
+    @property
+    def bytes(self) -> int:
+        return 4 * len(self.tokens) + 24 * len(self.ways)
 
 
 @dataclass
 class Lattice:
-    """Sampling of unit segmentations under a vocabulary."""
+    """Sampling of unit segmentations under a vocabulary.
+
+    ``numbers`` maps each unit met to the number of its best segmentation in ``paths``;
+    ``others`` maps that to the likely other ones, once one of them was needed.
+    """
 
     vocabulary: Vocabulary
-    units: dict[str, Unit] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.edges = lru_cache(maxsize=10_000)(self._edges)
+        self.edges = lru_cache(maxsize=1_000)(self._edges)
         self.sums = lru_cache(maxsize=16)(self._sums)
         pairs = {pair for piece in self.vocabulary.ids for pair in zip(piece, piece[1:])}
         # Per character its row or column in ``joined``; 0 stands for all that no piece joins.
@@ -114,6 +153,18 @@ class Lattice:
         self.joined = np.zeros((int(self.left.max()) + 1, int(self.right.max()) + 1), bool)
         for a, b in pairs:
             self.joined[self.left[ord(a)], self.right[ord(b)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known units."""
+        self.numbers, self.paths = _Numbers(self._number), PathTable()
+        self.others: dict[int, list[tuple[float, int]]] = {}
+        self.text_bytes = 0
+
+    def make_room(self) -> None:
+        """Forget all units if they take over ``CACHE_BYTES``; numbers given before are void then."""
+        if self.text_bytes + self.paths.bytes > CACHE_BYTES:
+            self.forget()
 
     def cut(self, text: str) -> list[str]:
         """The text's units: cut wherever no piece has both characters side by side."""
@@ -125,57 +176,48 @@ class Lattice:
         codes = char.encode("utf-8", "surrogatepass")
         return tuple(self.vocabulary.byte_ids[b] for b in codes), self.vocabulary.byte_weight ** len(codes)
 
-    def unit(self, text: str) -> Unit:
-        """The unit's summary, computed once while it stays in the bounded cache."""
+    def _number(self, text: str) -> int:
+        """Find the unit's best segmentation and count all; its number in ``paths``."""
+        self.text_bytes += 200 + 4 * len(text)
         if len(text) > UNIT_CHARS:
-            found = self._long_unit(text)
-            if len(text) <= CACHED_CHARS:
-                self._keep(text, found)
-            return found
-        weight_of, ids = self.vocabulary.weights.get, self.vocabulary.ids
-        n = len(text)
-        mass, ways, top, steps = [0.0] * n + [1.0], [0] * n + [1], [0.0] * n + [1.0], [0] * n
+            return self._long_unit(text)
+        tree, n = self.vocabulary.tree, len(text)
+        mass, ways, top, steps = [0.0] * n + [1.0], [0] * n + [1], [0.0] * n + [1.0], [(0, 0)] * n
         for i in range(n - 1, -1, -1):
-            total, count, high, step = 0.0, 0, 0.0, 0
-            for j in range(i + 1, n + 1):
-                w = weight_of(text[i:j])
-                if w is None:
+            total, count, high, j, level = 0.0, 0, 0.0, i, tree
+            for char in text[i:]:
+                entry = level.get(char)
+                if entry is None:
                     break
+                j += 1
+                w, piece, level = entry
                 if w:
                     total += w * mass[j]
                     count += ways[j]
                     one = w * top[j]
                     if one > high:
-                        high, step = one, j
-            if not step:
+                        high, step = one, (j, piece)
+            if not count:
                 w = self._bytes(text[i])[1]
-                total, count, high, step = w * mass[i + 1], ways[i + 1], w * top[i + 1], i + 1
+                total, count, high, step = w * mass[i + 1], ways[i + 1], w * top[i + 1], (i + 1, -1)
             mass[i], ways[i], top[i], steps[i] = total, count, high, step
         best, i = [], 0
         while i < n:
-            j = steps[i]
-            piece = ids.get(text[i:j])
-            best += self._bytes(text[i])[0] if piece is None else (piece,)
+            j, piece = steps[i]
+            best += self._bytes(text[i])[0] if piece < 0 else (piece,)
             i = j
-        found = Unit(tuple(best), 0.0 if ways[0] == 1 else math.log(top[0] / mass[0]), ways[0])
-        self._keep(text, found)
-        return found
-
-    def _keep(self, text: str, unit: Unit) -> None:
-        if len(self.units) >= CACHED_UNITS:
-            self.units.clear()
-        self.units[text] = unit
+        return self.paths.add(tuple(best), 0.0 if ways[0] == 1 else math.log(top[0] / mass[0]), ways[0])
 
     def _steps(self, text: str, i: int) -> list[tuple[int, Path, float]]:
         """(end, ids, weight) of every piece that starts at ``i``."""
-        weights, ids, found = self.vocabulary.weights, self.vocabulary.ids, []
+        found, level = [], self.vocabulary.tree
         for j in range(i + 1, len(text) + 1):
-            piece = text[i:j]
-            w = weights.get(piece)
-            if w is None:
+            entry = level.get(text[j - 1])
+            if entry is None:
                 break
+            w, piece, level = entry
             if w:
-                found.append((j, (ids[piece],), w))
+                found.append((j, (piece,), w))
         return found or [(i + 1, *self._bytes(text[i]))]
 
     def _sums(self, text: str) -> tuple[array, array, array, array]:
@@ -190,14 +232,14 @@ class Lattice:
             top[i], ends[i] = max((math.log(w) + top[j], j) for j, _, w in steps)
         return mass, ways, top, ends
 
-    def _long_unit(self, text: str) -> Unit:
+    def _long_unit(self, text: str) -> int:
         mass, ways, top, ends = self.sums(text)
         best, i = [], 0
         while i < len(text):
             piece = self.vocabulary.ids.get(text[i : ends[i]])
             best += self._bytes(text[i])[0] if piece is None else (piece,)
             i = ends[i]
-        return Unit(tuple(best), 0.0 if ways[0] == 1 else min(top[0] - mass[0], 0.0), ways[0])
+        return self.paths.add(tuple(best), 0.0 if ways[0] == 1 else min(top[0] - mass[0], 0.0), ways[0])
 
     def _draw_long(self, text: str, excluded: dict[Path, float], rng: np.random.Generator) -> tuple[Path, float]:
         """As ``draw``, with probabilities relative to the path so far."""
@@ -226,37 +268,32 @@ class Lattice:
 
     def _edges(self, text: str) -> list[list[tuple[int, Path, float, float]]]:
         """Per start: (end, ids, weight, weight times the mass of what may follow)."""
-        weights, ids = self.vocabulary.weights, self.vocabulary.ids
         n = len(text)
-        mass, out = [0.0] * n + [1.0], [[] for _ in range(n)]
+        mass, out = [0.0] * n + [1.0], [[]] * n
         for i in range(n - 1, -1, -1):
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                if piece not in weights:
-                    break
-                if weights[piece]:
-                    out[i].append((j, (ids[piece],), weights[piece], weights[piece] * mass[j]))
-            if not out[i]:
-                codes, w = self._bytes(text[i])
-                out[i].append((i + 1, codes, w, w * mass[i + 1]))
-            mass[i] = sum(e[3] for e in out[i])
+            out[i] = [(j, codes, w, w * mass[j]) for j, codes, w in self._steps(text, i)]
+            mass[i] = sum([e[3] for e in out[i]])
         return out
 
-    def other(self, text: str, unit: Unit, rng: np.random.Generator) -> tuple[Path, float]:
-        """A segmentation of one unit, and its log-probability, drawn among all but the best."""
-        best_share = math.exp(unit.log_share)
+    def other(self, text: str, best: int, rng: np.random.Generator) -> int:
+        """Number of a segmentation of one unit, drawn among all but the best."""
+        best_share = math.exp(self.paths.log_shares[best])
         if len(text) > UNIT_CHARS:
-            return self._draw_long(text, {unit.best: best_share}, rng)
-        if unit.others is None:
-            unit.others = self._likely(text, unit.best)
+            return self.paths.add(*self._draw_long(text, {self.paths.path(best): best_share}, rng))
+        likely = self.others.get(best)
+        if likely is None:
+            found = self._likely(text, self.paths.path(best))
+            likely = self.others[best] = [(share, self.paths.add(path, math.log(share))) for path, share in found.items()]
+            self.text_bytes += 150 * (1 + len(likely))
         u = rng.random() * (1.0 - best_share)
-        for path, share in unit.others.items():
+        for share, number in likely:
             u -= share
             if u < 0:
-                return path, math.log(share)
-        if len(unit.others) + 1 == unit.ways:
-            return path, math.log(share)
-        return self.draw(text, {unit.best: best_share, **unit.others}, rng)
+                return number
+        if len(likely) + 1 == self.paths.ways[best]:
+            return number
+        excluded = {self.paths.path(best): best_share} | {self.paths.path(number): share for share, number in likely}
+        return self.paths.add(*self.draw(text, excluded, rng))
 
     def _likely(self, text: str, best: Path) -> dict[Path, float]:
         """Every segmentation but the best with at least ``LIKELY`` of the unit's mass, and perhaps more."""
@@ -326,7 +363,7 @@ def shared_lattice(model_file: str, sharpness: float) -> Lattice:
 class Sample:
     """One segmentation: token ids, log-probability, perturbed score and chance of inclusion."""
 
-    ids: list[int]
+    ids: np.ndarray
     log_prob: float
     score: float
     inclusion: float = 1.0
@@ -337,8 +374,7 @@ class _Region:
     """Paths that follow ``base`` up to unit ``at`` and differ there from all ``excluded``."""
 
     score: float
-    base: list[Path]
-    logs: np.ndarray
+    base: np.ndarray
     at: int
     excluded: dict[Path, float]
 
@@ -358,31 +394,31 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     over the sample unbiased.
     """
     if not text:
-        return [Sample([], 0.0, 0.0)]
-    known = lattice.units
+        return [Sample(np.empty(0, np.int32), 0.0, 0.0)]
+    lattice.make_room()
+    table = lattice.paths
     names = lattice.cut(" " + text)
-    units = [known.get(u) or lattice.unit(u) for u in names]
-    best = [u.best for u in units]
-    best_log = np.fromiter((u.log_share for u in units), np.float64, len(units))
-    best_share = np.exp(best_log)
+    best = np.fromiter(map(lattice.numbers.__getitem__, names), np.int64, len(names))
+    best_share = np.exp(table.logs(best))
 
-    def complete(region: _Region) -> tuple[list[Path], np.ndarray]:
+    def complete(region: _Region) -> np.ndarray:
         """Draw the region's best path: units after ``at`` are free."""
         start = region.at + 1
-        paths, logs = region.base[:start] + best[start:], np.concatenate([region.logs[:start], best_log[start:]])
+        paths = np.concatenate([region.base[:start], best[start:]])
         if region.excluded:
-            paths[region.at], logs[region.at] = lattice.draw(names[region.at], region.excluded, rng)
-        for i in np.nonzero(rng.random(len(names) - start) >= best_share[start:])[0] + start:
-            paths[i], logs[i] = lattice.other(names[i], units[i], rng)
-        return paths, logs
+            paths[region.at] = table.add(*lattice.draw(names[region.at], region.excluded, rng))
+        for i in (np.nonzero(rng.random(len(names) - start) >= best_share[start:])[0] + start).tolist():
+            paths[i] = lattice.other(names[i], int(best[i]), rng)
+        return paths
 
     found: list[Sample] = []
-    regions = [_Region(float(-np.log(rng.exponential())), [], best_log[:0], -1, {})]
+    regions = [_Region(float(-np.log(rng.exponential())), best[:0], -1, {})]
     while regions and len(found) < k:
         region = max(regions, key=lambda r: r.score)
         regions.remove(region)
-        paths, logs = complete(region)
-        found.append(Sample(list(chain.from_iterable(paths)), float(logs.sum()), region.score))
+        paths = complete(region)
+        logs = table.logs(paths)
+        found.append(Sample(table.joined(paths), float(logs.sum()), region.score))
         first = max(region.at, 0)
         shares = np.exp(logs[first:])
         barred = shares.copy()
@@ -390,7 +426,7 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
             barred[0] += sum(region.excluded.values())
         rest = np.where(barred < 1.0, np.maximum(1.0 - barred, 1e-15), 0.0)
         if region.excluded:
-            rest[0] = max(1.0 - barred[0], 1e-15) if units[first].ways > len(region.excluded) + 1 else 0.0
+            rest[0] = max(1.0 - barred[0], 1e-15) if table.ways[best[first]] > len(region.excluded) + 1 else 0.0
         with np.errstate(divide="ignore"):
             masses = np.concatenate([[0.0], np.cumsum(logs)])[first:-1] + np.log(rest)
         scores = _truncated(masses, region.score, rng)
@@ -398,8 +434,8 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
         wanted = k + 1 - len(found)
         for i in np.argpartition(-scores, wanted)[:wanted] if len(scores) > wanted else range(len(scores)):
             if rest[i] > 0:
-                excluded = {**(region.excluded if i == 0 else {}), paths[first + i]: float(shares[i])}
-                regions.append(_Region(float(scores[i]), paths, logs, int(first + i), excluded))
+                excluded = {**(region.excluded if i == 0 else {}), table.path(paths[first + i]): float(shares[i])}
+                regions.append(_Region(float(scores[i]), paths, int(first + i), excluded))
     if regions:
         threshold = max(r.score for r in regions)
         for s in found:
@@ -407,9 +443,14 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     return found
 
 
+def joined_bytes(ids: list[int], pieces: dict[int, bytes]) -> bytes:
+    """The text of token ids in UTF-8, without the space that encoding puts before it."""
+    return b"".join(map(pieces.__getitem__, ids))[1:]
+
+
 def decode(ids: list[int], pieces: dict[int, bytes]) -> str:
     """The text of token ids; undoes any segmentation of it."""
-    return b"".join(map(pieces.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+    return joined_bytes(ids, pieces).decode("utf-8", "surrogatepass")
 
 
 def piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
@@ -425,39 +466,57 @@ def shared_pieces(model_file: str) -> dict[int, bytes]:
 
 
 def encode_samples(
-    docs: DataFrame, model_file: str, k: int = 2, sharpness: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_file: str,
+    k: int = 2,
+    sharpness: float = 2.0,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    seed_cols: tuple[str, ...] = (),
+    carried_cols: tuple[str, ...] = (),
+    decoded: bool = False,
 ) -> DataFrame:
     """Up to ``k`` distinct sampled segmentations for each document.
 
-    One row per document and sample: ``id_col``, ``sample`` (from 1, best perturbed
-    score first), ``ids``, ``log_prob``, ``score`` and ``inclusion``. The draw depends
-    on the id and ``seed`` only, so reruns agree, and repeated rows get equal samples.
-    NULL counts as the empty text, which has one segmentation without pieces. Other
-    columns of ``docs`` are ignored. ``model_file`` must be readable on every machine.
+    One row per document and sample: ``id_col``, ``carried_cols`` as they are,
+    ``sample`` (from 1, best perturbed score first), ``ids``, ``log_prob``, ``score``
+    and ``inclusion``. The draw depends on ``seed`` and ``seed_cols`` only, by default
+    the id, so reruns agree, and rows that repeat these get equal samples. NULL counts
+    as the empty text, which has one segmentation without pieces. Other columns of
+    ``docs`` are ignored. ``decoded`` adds ``text_sha256``, the digest of the text that
+    the row's ids decode to. ``model_file`` must be readable on every machine.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    key = F.xxhash64(F.lit(seed), *(seed_cols or (id_col,)))
+    names = [id_col, *carried_cols]
+    rows = docs.select(key.alias("key"), F.col(text_col).alias("text"), *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(names)])
+    measured = ("log_prob", "score", "inclusion")
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared_lattice(model_file, sharpness)
+        pieces = shared_pieces(model_file) if decoded else {}
         for batch in source:
-            at, rank, samples, tokens = [], [], [], 0
+            at, rank, samples, digests, tokens = [], [], [], [], 0
 
-            def packed(batch=batch, at=at, rank=rank, samples=samples) -> pa.RecordBatch:
+            def packed() -> pa.RecordBatch:
                 ends = np.cumsum([0, *(len(s.ids) for s in samples)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(s.ids for s in samples), np.int32, int(ends[-1]))
-                columns = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(rank, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
-                columns += [pa.array([getattr(s, name) for s in samples], pa.float64()) for name in ("log_prob", "score", "inclusion")]
-                for values in (at, rank, samples):
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([s.ids for s in samples])))
+                columns = [batch.column(2 + i).take(pa.array(at, pa.int64())) for i in range(len(names))]
+                columns += [pa.array(rank, pa.int32()), ids]
+                columns += [pa.array([getattr(s, name) for s in samples], pa.float64()) for name in measured]
+                columns += [pa.array(digests, pa.string())] if decoded else []
+                for values in (at, rank, samples, digests):
                     values.clear()
-                return pa.RecordBatch.from_arrays(columns, names=["id", "sample", "ids", "log_prob", "score", "inclusion"])
+                return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-            for i, (key, text) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
+            for i, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 rng = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(str(key))))
                 drawn = sample_segmentations(text.as_py() or "", lattice, k, rng)
                 at += [i] * len(drawn)
                 rank += range(1, len(drawn) + 1)
                 samples += drawn
+                if decoded:
+                    digests += [hashlib.sha256(joined_bytes(s.ids.tolist(), pieces)).hexdigest() for s in drawn]
                 tokens += sum(len(s.ids) for s in drawn)
                 if tokens > OUTPUT_TOKENS:
                     yield packed()
@@ -465,8 +524,11 @@ def encode_samples(
             if samples:
                 yield packed()
 
-    schema = f"id {kind}, sample int, ids array<int>, log_prob double, score double, inclusion double"
-    return rows.mapInArrow(batches, schema).withColumnRenamed("id", id_col)
+    schema = StructType([f for f in rows.schema.fields if f.name.startswith("kept_")])
+    schema = schema.add("sample", IntegerType()).add("ids", ArrayType(IntegerType()))
+    for name in (*measured, *(["text_sha256"] if decoded else [])):
+        schema = schema.add(name, "string" if name == "text_sha256" else "double")
+    return rows.mapInArrow(batches, schema).withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(names)})
 
 
 def decode_samples(samples: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -481,16 +543,3 @@ def decode_samples(samples: DataFrame, model_file: str, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
 
     return rows.mapInArrow(batches, f"id {kind}, text string").withColumnRenamed("id", id_col)
-
-
-def with_decoded_digests(samples: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
-    """``samples`` with ``text_sha256``, the digest of the text that each row's token ids decode to."""
-    at = samples.columns.index(ids_col)
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared_pieces(model_file)
-        for batch in source:
-            digests = [hashlib.sha256(decode(ids.as_py() or [], pieces).encode("utf-8", "surrogatepass")).hexdigest() for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], names=[*batch.schema.names, "text_sha256"])
-
-    return samples.mapInArrow(batches, StructType([*samples.schema.fields]).add("text_sha256", StringType()))
