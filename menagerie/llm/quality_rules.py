@@ -19,6 +19,7 @@ from menagerie.llm.common import SPACE_CLASS, bind, fresh_name, words_of
 
 WINDOW = 5
 SAMPLE_ROWS = 500
+SAMPLE_CHARS = 20_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -137,9 +138,20 @@ def measure(sample: DataFrame, text_col: str, rules: tuple[Rule, ...]) -> list[M
     return [Measured(rule, max(seconds - idle, 1e-3), share) for rule, seconds, share in found]
 
 
+def sample_texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``SAMPLE_ROWS`` texts of at most ``SAMPLE_CHARS`` characters, read from as few partitions as hold them.
+
+    These pass through the driver, so their number and length are bounded. Only the
+    order of the rules rests on them.
+    """
+    short = F.coalesce(F.length(text_col), F.lit(0)) <= SAMPLE_CHARS
+    rows = docs.where(short).select(text_col).take(SAMPLE_ROWS)
+    return docs.sparkSession.createDataFrame([tuple(r) for r in rows], docs.select(text_col).schema)
+
+
 def cascade(docs: DataFrame, text_col: str, rules: tuple[Rule, ...]) -> Column:
     """True for texts that no rule rejects; rules run in order of rejections per second."""
-    sample = docs.select(text_col).limit(SAMPLE_ROWS).persist()
+    sample = sample_texts(docs, text_col).persist()
     try:
         ordered = sorted(measure(sample, text_col, rules), key=lambda m: -m.gain)
     finally:
