@@ -5,7 +5,9 @@ keeps; the last returns token ids. A stage's result is written as Parquet and re
 back as the next one's input, so a lost executor repeats one stage at most.
 
 Ids may be NULL or repeated. The first stage therefore gives every row a key of its
-own, ``row_key``, by which the later ones tell rows apart.
+own, ``row_key``, by which the later ones tell rows apart. Files do not keep the order
+of rows either: the result's ``position`` is a document's place in training, and ``use``
+tells a document's repeats apart. Columns of ``documents`` with these three names are replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from menagerie import config
 from menagerie.llm import content_dedup, curriculum, quality_rules, queries, segment_sampling, simhash
+from menagerie.llm.common import fresh_name
 from menagerie.sources.tables import read_table
 
 
@@ -32,7 +35,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects, and give the others their keys."""
-    return _with_keys(quality_rules.judge(docs, verdict_col="_kept").where("_kept").drop("_kept"))
+    kept = fresh_name(docs, "_kept")
+    return _with_keys(quality_rules.judge(docs, verdict_col=kept).where(F.col(kept)).drop(kept))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in the mix, with two distinct sampled segmentations each."""
-    return segment_sampling.encode_samples(docs, queries.piece_model_file(), k=2)
+    """Token ids of every use of a document, with two distinct sampled segmentations each.
+
+    No two documents have the same text any more, so id, text and use number make a
+    seed that is unique and does not depend on how the rows were spread.
+    """
+    return segment_sampling.encode_samples(
+        docs, queries.piece_model_file(), k=2, seed_cols=("doc_id", "text", "use"), carried_cols=("row_key", "use", "position")
+    )
 
 
 STAGES = [
