@@ -13,10 +13,23 @@ needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the to
 
 @needs_model
 def test_documents_get_two_distinct_segmentations(spark):
-    docs = spark.createDataFrame([(1, "some words to cut into pieces"), (2, "and others")], "doc_id long, text string")
+    text = "some words to cut into pieces, and many others that leave the sampler enough choice " * 3
+    rows = [(1, text, 11, 1, 0.1), (1, text, 11, 2, 0.7), (2, "and others", 12, 1, 0.4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key long, use int, position double")
     found = corpus_pipeline.encode_pieces(spark, docs, "").collect()
-    assert sorted((r.doc_id, r.sample) for r in found) == [(1, 1), (1, 2), (2, 1), (2, 2)]
-    assert len({tuple(r.ids) for r in found}) == 4
+    assert sorted((r.row_key, r.use, r.position, r.sample) for r in found) == [(r[2], r[3], r[4], k) for r in rows for k in (1, 2)]
+    assert len({tuple(r.ids) for r in found}) == 6
+
+
+def test_written_mix_keeps_the_training_order(spark, scratch):
+    docs = spark.createDataFrame([(i, "word " * (5 + i % 7), "ab"[i % 2], "x") for i in range(60)], "doc_id long, text string, source string, Position string")
+    keyed = corpus_pipeline._with_keys(docs)
+    mixed = corpus_pipeline.mix_sources(spark, keyed, "")
+    in_order = [(r.doc_id, r.use) for r in mixed.collect()]
+    mixed.repartition(5).write.parquet(f"{scratch}/mix")
+    back = spark.read.parquet(f"{scratch}/mix").collect()
+    assert [(r.doc_id, r.use) for r in sorted(back, key=lambda r: (r.position, r.row_key))] == in_order
+    assert len(in_order) == len(set(in_order)) > 60 and {r.use for r in back} == {1, 2}
 
 
 def test_rows_with_null_and_repeated_ids_stay_apart(spark, scratch):
