@@ -21,6 +21,7 @@ from menagerie.plans import constraints, extract, loads, marts, normalize, popul
 from menagerie.plans.document_history import document_history
 from menagerie.plans.galaxy import Galaxy, batch_path, row_counts
 from menagerie.plans.species_backfill import backfill_species
+from menagerie.plans.trace import trace_creatures
 from menagerie.plans.staging import STAGING_TABLES, materialize_records, stage, write_staging
 from menagerie.plans.warehouse import Warehouse
 from menagerie.sources import catalog, crawl, fetch_log, landed, snapshots, tables
@@ -494,6 +495,24 @@ def approx_total_stats_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_total_stats_quantiles(history, types, g.stats())
 
 
+def move_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of moves that creatures learn together, and how far that exceeds chance."""
+    return reports.move_pair_affinity(_galaxy(spark, root, "move_pairs").kept())
+
+
+def unbeaten_creatures(spark: SparkSession, root: str) -> DataFrame:
+    """Stored creatures that no other one beats across all six stats."""
+    g = _galaxy(spark, root, "unbeaten")
+    return reports.unbeaten_creatures(g.creatures(), g.stats(), f"{g.root}/passes")
+
+
+def trace_listed_creatures(spark: SparkSession, root: str) -> DataFrame:
+    """How far each listed creature got on its way to the marts."""
+    g = _galaxy(spark, root, "trace")
+    return trace_creatures(_listing(spark, root), tables.creature_docs(spark, root), _valid(spark, root),
+                           g.kept(), g.creatures(), g.type_history())
+
+
 def table_append_sink(spark: SparkSession, root: str) -> DataFrame:
     """Append each creature file's stats rows to a typed table, one batch per file."""
     recs = landed.creature_fields(_records(spark, root)).where(F.col("id").isNotNull())

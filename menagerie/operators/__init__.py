@@ -3,9 +3,10 @@
 from menagerie.operators.choice import first_by, latest_by
 from menagerie.operators.sequence import bucketed_ids, global_row_numbers
 from menagerie.operators.gaps import neighbour_gaps
+from menagerie.operators.skyline import unbeaten_rows
 from menagerie.operators.versions import latest_version_rows
 
 __all__ = [
     "first_by", "latest_by", "bucketed_ids", "global_row_numbers",
-    "neighbour_gaps", "latest_version_rows",
+    "neighbour_gaps", "latest_version_rows", "unbeaten_rows",
 ]

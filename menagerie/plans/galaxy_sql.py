@@ -231,3 +231,27 @@ cur AS (SELECT DISTINCT l.creature_id, t.type_name FROM latest_t l JOIN types_t
 per AS (SELECT creature_id, count(*) AS n, min(type_name) AS type_a, max(type_name) AS type_b FROM cur GROUP BY 1)
 SELECT type_a, type_b, count(*)::BIGINT AS creatures FROM per WHERE n = 2 GROUP BY 1, 2
 """
+
+MOVE_PAIR_AFFINITY_SQL = GALAXY_CTES + """,
+names AS (SELECT DISTINCT creature_id, move_name FROM move_list),
+reach AS (SELECT move_name, count(*) AS records FROM names GROUP BY 1)
+SELECT a.move_name AS move_a, b.move_name AS move_b, count(*) AS creatures,
+       count(*) * (SELECT count(DISTINCT creature_id) FROM names)::DOUBLE / (any_value(ra.records) * any_value(rb.records)) AS lift
+FROM names a JOIN names b ON a.creature_id = b.creature_id AND a.move_name < b.move_name
+JOIN reach ra ON ra.move_name = a.move_name JOIN reach rb ON rb.move_name = b.move_name
+GROUP BY 1, 2
+"""
+
+UNBEATEN_CREATURES_SQL = GALAXY_CTES + """,
+rated AS (
+  SELECT c.creature_id, c.creature_name, s.* EXCLUDE (creature_id),
+         (hp + attack + defense + special_attack + special_defense + speed)::BIGINT AS total_stats
+  FROM creatures_t c JOIN stats_t s USING (creature_id)
+)
+SELECT * FROM rated r
+WHERE total_stats IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM rated o
+  WHERE o.total_stats > r.total_stats AND o.hp >= r.hp AND o.attack >= r.attack AND o.defense >= r.defense
+    AND o.special_attack >= r.special_attack AND o.special_defense >= r.special_defense AND o.speed >= r.speed
+)
+"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie import schemas
+from menagerie.functions import row_total
+from menagerie.operators import unbeaten_rows
 from menagerie.plans.marts import latest_history, stat_totals
 
 
@@ -85,3 +88,33 @@ def approx_total_stats_quantiles(history: DataFrame, types: DataFrame, stats: Da
     return totals.groupBy("type_name").agg(q.alias("_q")).select(
         "type_name", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
     )
+
+
+def move_pair_affinity(kept: DataFrame) -> DataFrame:
+    """Pairs of moves that some record lists together, with their count and lift.
+
+    Lift compares the count with what chance would give: 1 means chance. Pairs are
+    counted before the shuffle, and each move's own count is joined afterwards.
+    """
+    names = F.array_sort(F.array_distinct(F.filter("moves", lambda m: m.isNotNull())))
+    listed = kept.select(names.alias("names")).where(F.size("names") > 0)
+    reach = listed.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("records"))
+    firsts = listed.select("names", F.posexplode("names").alias("place", "move_a"))
+    later = F.slice("names", F.col("place") + 2, F.size("names"))
+    pairs = firsts.select("move_a", F.explode(later).alias("move_b")).groupBy("move_a", "move_b").agg(
+        F.count(F.lit(1)).alias("creatures"))
+    records = listed.count()
+    lift = F.col("creatures") * F.lit(float(records)) / (F.col("a").cast("double") * F.col("b"))
+    return (
+        pairs.join(reach.select(F.col("name").alias("move_a"), F.col("records").alias("a")), "move_a")
+        .join(reach.select(F.col("name").alias("move_b"), F.col("records").alias("b")), "move_b")
+        .select("move_a", "move_b", "creatures", lift.alias("lift"))
+    )
+
+
+def unbeaten_creatures(creatures: DataFrame, stats: DataFrame, folder: str) -> DataFrame:
+    """Stored creatures that no other one beats across all six stats; ``folder`` takes the passes."""
+    rated = creatures.select("creature_id", "creature_name").join(stats, "creature_id")
+    total = row_total(schemas.STAT_COLUMNS).cast("bigint").alias("total_stats")
+    return unbeaten_rows(rated, schemas.STAT_COLUMNS, folder).select(
+        "creature_id", "creature_name", *schemas.STAT_COLUMNS, total)

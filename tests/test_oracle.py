@@ -30,6 +30,8 @@ CASES = {
     "flatten_map_of_arrays": galaxy_sql.FLATTEN_MAP_OF_ARRAYS_SQL,
     "pivot_count": galaxy_sql.PIVOT_COUNT_SQL,
     "dual_type_counts": galaxy_sql.DUAL_TYPE_COUNTS_SQL,
+    "move_pair_affinity": galaxy_sql.MOVE_PAIR_AFFINITY_SQL,
+    "unbeaten_creatures": galaxy_sql.UNBEATEN_CREATURES_SQL,
     "paged_catalog_scan": sources_sql.PAGED_CATALOG_SCAN_SQL,
     "duplicate_landed_files": sources_sql.DUPLICATE_LANDED_FILES_SQL,
     "url_id_extract": sources_sql.URL_ID_EXTRACT_SQL,
