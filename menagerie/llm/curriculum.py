@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menagerie.llm.common import settled, words_of
+from menagerie.operators import global_row_numbers
 
 BUCKET_ROWS = 2_000
 
@@ -128,6 +129,21 @@ def plan_mix(
     return lined.withColumn("uses", uses).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"), "uses")
 
 
+def training_places(plan: DataFrame, id_col: str = "doc_id", places_col: str = "places") -> DataFrame:
+    """``plan`` with ``places_col``: where each of a document's uses stands in training, counted from 1.
+
+    All uses are sorted by position in one distributed range sort, equal positions by id.
+    Ids may be NULL or repeated.
+    """
+    # The checkpoint fixes the row numbers, by which the sorted uses find back to their rows.
+    rows = settled(plan.withColumn("_row", F.monotonically_increasing_id()))
+    uses = rows.select("_row", F.col(id_col).alias("_id"), F.explode("uses.position").alias("_position"))
+    sorted_uses = global_row_numbers(uses, [F.col("_position"), F.col("_id"), F.col("_row")], "_place")
+    places = sorted_uses.groupBy("_row").agg(F.sort_array(F.collect_list("_place")).alias("_places"))
+    found = F.coalesce("_places", F.array().cast("array<bigint>"))
+    return rows.join(places, "_row", "left").select(*plan.columns, found.alias(places_col))
+
+
 def training_stream(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", position_col: str = "position", use_col: str = "use") -> DataFrame:
     """The documents in training order, each as often as the mix uses it.
 

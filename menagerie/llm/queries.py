@@ -133,10 +133,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of 150 % of the corpus takes of every document, by source weights 3, 1, 2."""
+    """Words that a mix of 150 % of the corpus takes of every document, by source weights 3, 1, 2.
+
+    ``places`` tells where each use of the document stands in the training order.
+    """
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source"])
     plan = curriculum.plan_mix(docs, SOURCE_SCHEDULES, budget=1.5, max_repeats=2)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "uses")
+    return curriculum.training_places(plan).select("doc_id", "size", "source_size", "target", "taken", "uses", "places")
 
 
 def middle_examples(spark: SparkSession, root: str) -> DataFrame:

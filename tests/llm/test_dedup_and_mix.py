@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from menagerie.llm import content_dedup, curriculum, quality_rules, sharding, simhash
+from menagerie.llm import content_dedup, curriculum, quality_rules, queries, sharding, simhash
 from menagerie.llm.components import connected_components
 from pyspark.sql import functions as F
 
@@ -124,6 +124,15 @@ def test_mix_meets_targets(docs, nothing):
     assert curriculum.plan_mix(nothing, [curriculum.Schedule(1, 1)]).count() == 0
 
 
+def test_mix_numbers_all_uses_in_training_order(spark, docs, scratch):
+    docs.unionByName(docs.limit(5)).write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.source_mix(spark, scratch).collect()
+    assert len(rows) == len(ROWS) + 5 and all(len(r.places) == len(r.uses) for r in rows)
+    due = sorted((place, use.position) for r in rows for place, use in zip(r.places, r.uses))
+    assert [place for place, _ in due] == list(range(1, len(due) + 1)) and len(due) > len(ROWS)
+    assert [position for _, position in due] == sorted(position for _, position in due)
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, 10 + i % 7) for i in range(3000)] + [(5, 10)] * 2000 + [(None, None), (9999, 5000)]
     table = spark.createDataFrame(rows, "k long, n long")
