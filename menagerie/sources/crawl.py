@@ -32,6 +32,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menagerie.config import shuffle_partitions, work_dir
 from menagerie.operators import global_row_numbers
 from menagerie.sources.snapshots import committed_children
 
@@ -49,6 +50,15 @@ PAGE_DDL = "count bigint, results array<struct<name string, url string>>"
 
 # ---------------------------------------------------------------- the crawl
 
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df``, to be joined on ``keys``, in a fixed number of partitions.
+
+    Urls and numbers compress so well that Spark, which goes by compressed size, would
+    merge partitions until one task sorts millions of rows, or broadcast as many.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys).hint("merge")
+
+
 def _answers(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """The stored answers of all complete rounds, and the number of the next round."""
     rounds = committed_children(spark, folder, "round=")
@@ -66,12 +76,14 @@ def request_all(urls: DataFrame, request: Requester, folder: str, rounds: int |
     what is then unfinished has its last answer, or none if it was never asked for.
     """
     spark = urls.sparkSession
-    wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
+    work_dir(spark)
+    # every round reads these urls again, but not the listing that they come from
+    wanted = urls.select("url").where(F.col("url").isNotNull()).distinct().checkpoint()
     while True:
         answers, number = _answers(spark, folder)
         asked = answers.groupBy("url").agg(
             F.max("attempt").alias("attempts"), F.bool_or(F.col("status").isin(FINAL_STATUSES)).alias("done"))
-        known = wanted.join(asked, "url", "left")
+        known = _spread(wanted, "url").join(asked, "url", "left")
         if rounds == 0:
             break
         open_urls = known.where(~F.coalesce("done", F.lit(False)))
@@ -82,7 +94,7 @@ def request_all(urls: DataFrame, request: Requester, folder: str, rounds: int |
         answered.write.mode("overwrite").parquet(f"{folder}/round={number}")
         rounds = rounds and rounds - 1
     last = answers.select("url", F.col("attempt").alias("attempts"), "status", "fetch_id", "body")
-    return known.select("url", "attempts").join(last, ["url", "attempts"], "left").select(
+    return _spread(known.select("url", "attempts"), "url", "attempts").join(last, ["url", "attempts"], "left").select(
         "url", F.coalesce("attempts", F.lit(0)).alias("attempts"), "status", "fetch_id", "body")
 
 
@@ -201,31 +213,36 @@ def recorded_answers(entries: DataFrame, log: DataFrame, folder: str) -> Request
     numbered = global_row_numbers(log.where(F.col("url").isNotNull()).select("url", "fetched_at", "fetch_id", "status"), order, "_n")
     final = F.min(F.when(F.col("status").isin(FINAL_STATUSES), F.col("_n")))
     spans = numbered.groupBy("url").agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"), final.alias("_final"))
-    numbered.join(spans, "url").select(
-        "url", (F.col("_n") - F.col("_first") + 1).alias("attempt"), "status", "fetch_id",
-        # the attempt with the final answer: a row of the log, or a 404 after its last row
-        (F.coalesce("_final", F.col("_last") + 1) - F.col("_first") + 1).alias("ends"),
-    ).where("attempt <= ends").write.parquet(f"{folder}/numbered")
+    attempt = F.col("_n") - F.col("_first") + 1
+    logged = numbered.join(spans, "url").where(F.col("_n") <= F.coalesce("_final", "_last")).select(
+        "url", attempt.alias("attempt"), "status", "fetch_id", F.lit(False).alias("gone"))
+    # a url without a final answer is gone after its last row
+    after = spans.where(F.col("_final").isNull()).select(
+        "url", (F.col("_last") - F.col("_first") + 2).alias("attempt"), F.lit(404).alias("status"),
+        F.lit(None).cast("bigint").alias("fetch_id"), F.lit(True).alias("gone"))
+    logged.unionByName(after).write.parquet(f"{folder}/numbered")
     turns = spark.read.parquet(f"{folder}/numbered")
-    ends = turns.groupBy("url").agg(F.max("ends").alias("ends"))
+    entries = entries.checkpoint()
     count = (entries.agg(F.max("position")).first()[0] or -1) + 1
 
     def page(requests: DataFrame) -> DataFrame:
         number = lambda name: F.regexp_extract("url", rf"[?&]{name}=([0-9]+)", 1).cast("bigint")
         wanted = requests.select(F.col("url").alias("page"), (F.col("asked") + 1).alias("attempt"), number("offset").alias("o"), number("limit").alias("l"))
         places = wanted.select("page", "attempt", F.explode(F.sequence("o", F.col("o") + F.col("l") - 1)).alias("position")).where(F.col("position") < count)
-        found = places.join(entries, "position", "left").groupBy("page", "attempt").agg(
+        placed = _spread(places, "position").join(entries, "position", "left")
+        found = placed.repartition(shuffle_partitions(spark), "page", "attempt").groupBy("page", "attempt").agg(
             F.array_sort(F.collect_list(F.struct("position", F.struct("name", "url").alias("entry")))).alias("found"))
         body = F.to_json(F.struct(F.lit(count).alias("count"), F.col("found.entry").alias("results")))
         return found.select(
             F.col("page").alias("url"), "attempt", F.lit(200).alias("status"), F.lit(None).cast("bigint").alias("fetch_id"), body.alias("body"))
 
     def document(requests: DataFrame) -> DataFrame:
-        through = F.col("asked") + F.col("tries")
-        rows = requests.join(turns, "url").where((F.col("attempt") > F.col("asked")) & (F.col("attempt") <= through))
-        answered = rows.select("url", "attempt", "status", "fetch_id").join(log.select("fetch_id", "body"), "fetch_id")
-        missing = requests.join(ends, "url", "left").withColumn("attempt", F.coalesce("ends", F.lit(1)))
-        missing = missing.where(F.col("attempt") <= through).join(turns.select("url", "attempt"), ["url", "attempt"], "left_anti")
+        requests, through = _spread(requests, "url"), F.col("asked") + F.col("tries")
+        rows = requests.join(turns.where("not gone"), "url").where((F.col("attempt") > F.col("asked")) & (F.col("attempt") <= through))
+        answered = _spread(rows.select("url", "attempt", "status", "fetch_id"), "fetch_id").join(log.select("fetch_id", "body"), "fetch_id")
+        # urls that the log lacks have no turn at all
+        missing = requests.join(turns, "url", "left").where(F.coalesce("gone", F.lit(True)))
+        missing = missing.withColumn("attempt", F.greatest("attempt", F.col("asked") + 1)).where(F.col("attempt") <= through)
         gone = missing.select("url", "attempt", F.lit(404).alias("status"), F.lit(None).cast("bigint").alias("fetch_id"), F.lit(None).cast("string").alias("body"))
         return answered.unionByName(gone)
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from menagerie import jobs
 from menagerie.sources import crawl
@@ -83,6 +84,17 @@ def test_rounds_can_be_limited(spark, scratch):
     assert {r.attempts for r in crawl.request_all(urls, request, f"{scratch}/crawl").collect()} == {1, 4}
 
 
+def test_recorded_answers_stay_spread_over_tasks(spark, scratch):
+    urls = spark.range(4000).select("id", F.format_string("made-up:/%d/", "id").alias("url"))
+    log = urls.where("id % 2 = 0").selectExpr("id AS fetch_id", "url", "timestamp_seconds(id) AS fetched_at", "if(id % 4 = 0, 200, 429) AS status", "'{}' AS body")
+    entries = urls.selectExpr("id AS position", "url AS name", "url")
+    request = crawl.recorded_answers(entries, log, f"{scratch}/log")
+    answers = request(urls.selectExpr("url", "0L AS asked", "2L AS tries"), f"{scratch}/notes")
+    parts = answers.groupBy(F.spark_partition_id().alias("part"), "status").count().collect()
+    assert {s: sum(r["count"] for r in parts if r.status == s) for s in (200, 404, 429)} == {200: 1000, 404: 3000, 429: 1000}
+    assert max(r["count"] for r in parts) < 1000
+
+
 def test_tasks_share_one_budget(monkeypatch):
     now = [1000.0]
     monkeypatch.setattr(crawl.time, "time", lambda: now[0])
