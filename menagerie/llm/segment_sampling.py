@@ -10,8 +10,9 @@ the first place at which a path differs.
 
 The lattice is a chain of units, mostly words with the spaces before them. The text
 is cut only between characters that stand side by side in no piece, so no piece
-crosses a unit's end. Units over ``UNIT_CHARS`` are summed on a logarithmic scale,
-in time and memory linear in their length.
+crosses a unit's end. New units of a group of texts are segmented together; those over
+``UNIT_CHARS``, or with characters in no piece, one by one and summed on a logarithmic
+scale, in time and memory linear in their length.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from __future__ import annotations
 import hashlib
 import math
 from array import array
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,11 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from menagerie.llm.piece_lattice import Lattices, Paths, PieceTree
+
 SPACE_MARK = "▁"
 UNIT_CHARS = 24
 CACHE_BYTES = 160_000_000
 LIKELY = 1e-3
 OUTPUT_TOKENS = 2_000_000
+GROUP_CHARS = 500_000
+UNITS_AT_ONCE = 10_000
+OTHERS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -86,16 +93,12 @@ def load_vocabulary(model_file: str, sharpness: float) -> Vocabulary:
 Path = tuple[int, ...]
 
 
-class _Numbers(dict):
-    """Unit texts and their numbers; a text not asked for before is numbered first."""
-
-    def __init__(self, number: Callable[[str], int]):
-        super().__init__()
-        self.number = number
-
-    def __missing__(self, text: str) -> int:
-        self[text] = found = self.number(text)
-        return found
+def joined_runs(values: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The runs ``values[ends[n] : ends[n + 1]]`` of all ``numbers``, one after the other."""
+    begins = ends[numbers]
+    sizes = ends[numbers + 1] - begins
+    through = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(begins - through + sizes, sizes)]
 
 
 class PathTable:
@@ -113,6 +116,16 @@ class PathTable:
         self.ways.append(ways)
         return len(self.ways) - 1
 
+    def add_all(self, paths: Paths, ways: np.ndarray) -> range:
+        """The numbers of new entries."""
+        begin = len(self.ways)
+        used = paths.ids >= 0
+        self.tokens.frombytes(paths.ids[used].tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(used.sum(axis=1))).astype(np.int64).tobytes())
+        self.log_shares.frombytes(np.log(paths.share).tobytes())
+        self.ways.frombytes(ways.tobytes())
+        return range(begin, len(self.ways))
+
     def path(self, number: int) -> Path:
         return tuple(self.tokens[self.ends[number] : self.ends[number + 1]])
 
@@ -121,11 +134,7 @@ class PathTable:
 
     def joined(self, numbers: np.ndarray) -> np.ndarray:
         """Token ids of the entries, one after the other."""
-        ends = np.frombuffer(self.ends, np.int64)
-        begins = ends[numbers]
-        sizes = ends[numbers + 1] - begins
-        through = np.cumsum(sizes)
-        return np.frombuffer(self.tokens, np.int32)[np.arange(through[-1]) + np.repeat(begins - through + sizes, sizes)]
+        return joined_runs(np.frombuffer(self.tokens, np.int32), np.frombuffer(self.ends, np.int64), numbers)
 
     @property
     def bytes(self) -> int:
@@ -143,6 +152,7 @@ class Lattice:
     vocabulary: Vocabulary
 
     def __post_init__(self) -> None:
+        self.tree = PieceTree(self.vocabulary.tree)
         self.edges = lru_cache(maxsize=1_000)(self._edges)
         self.sums = lru_cache(maxsize=16)(self._sums)
         pairs = {pair for piece in self.vocabulary.ids for pair in zip(piece, piece[1:])}
@@ -157,7 +167,8 @@ class Lattice:
 
     def forget(self) -> None:
         """Start without known units."""
-        self.numbers, self.paths = _Numbers(self._number), PathTable()
+        self.numbers: dict[str, int] = {}
+        self.paths = PathTable()
         self.others: dict[int, list[tuple[float, int]]] = {}
         self.text_bytes = 0
 
@@ -168,45 +179,68 @@ class Lattice:
 
     def cut(self, text: str) -> list[str]:
         """The text's units: cut wherever no piece has both characters side by side."""
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        ends = (np.flatnonzero(~self.joined[self.left[codes[:-1]], self.right[codes[1:]]]) + 1).tolist()
-        return [text[i:j] for i, j in zip([0, *ends], [*ends, len(text)])]
+        names, (units,) = self.units([text])
+        return [names[i] for i in units.tolist()]
+
+    def units(self, texts: list[str]) -> tuple[list[str], list[np.ndarray]]:
+        """The distinct units of all texts, and for each text its units' places among these."""
+        whole = "".join(texts)
+        if not whole:
+            return [], [np.empty(0, np.int64)] * len(texts)
+        codes = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32)
+        edges = np.cumsum([0, *map(len, texts)])
+        cuts = np.ones(len(codes) + 1, bool)
+        cuts[1:-1] = ~self.joined[self.left[codes[:-1]], self.right[codes[1:]]]
+        cuts[edges] = True
+        cuts = np.flatnonzero(cuts)
+        begins, sizes = cuts[:-1], np.diff(cuts)
+        # Equal units have equal sums over their characters, each scrambled with its place.
+        marks = (np.arange(len(codes)) - np.repeat(begins, sizes)).astype(np.uint64)
+        marks <<= np.uint64(21)
+        marks += codes
+        for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9):
+            marks *= np.uint64(factor)
+            marks ^= marks >> np.uint64(31)
+        _, first, which = np.unique(np.add.reduceat(marks, begins), return_index=True, return_inverse=True)
+        model = first[which]
+        if (sizes[model] != sizes).any() or (codes[np.arange(len(codes)) + np.repeat(begins[model] - begins, sizes)] != codes).any():
+            first = which = np.arange(len(begins))  # unequal units with equal sums: keep all apart
+        names = [whole[i:j] for i, j in zip(begins[first].tolist(), cuts[first + 1].tolist())]
+        bounds = np.searchsorted(begins, edges).tolist()
+        return names, [which[i:j] for i, j in zip(bounds, bounds[1:])]
 
     def _bytes(self, char: str) -> tuple[Path, float]:
         codes = char.encode("utf-8", "surrogatepass")
         return tuple(self.vocabulary.byte_ids[b] for b in codes), self.vocabulary.byte_weight ** len(codes)
 
-    def _number(self, text: str) -> int:
-        """Find the unit's best segmentation and count all; its number in ``paths``."""
-        self.text_bytes += 200 + 4 * len(text)
-        if len(text) > UNIT_CHARS:
-            return self._long_unit(text)
-        tree, n = self.vocabulary.tree, len(text)
-        mass, ways, top, steps = [0.0] * n + [1.0], [0] * n + [1], [0.0] * n + [1.0], [(0, 0)] * n
-        for i in range(n - 1, -1, -1):
-            total, count, high, j, level = 0.0, 0, 0.0, i, tree
-            for char in text[i:]:
-                entry = level.get(char)
-                if entry is None:
-                    break
-                j += 1
-                w, piece, level = entry
-                if w:
-                    total += w * mass[j]
-                    count += ways[j]
-                    one = w * top[j]
-                    if one > high:
-                        high, step = one, (j, piece)
-            if not count:
-                w = self._bytes(text[i])[1]
-                total, count, high, step = w * mass[i + 1], ways[i + 1], w * top[i + 1], (i + 1, -1)
-            mass[i], ways[i], top[i], steps[i] = total, count, high, step
-        best, i = [], 0
-        while i < n:
-            j, piece = steps[i]
-            best += self._bytes(text[i])[0] if piece < 0 else (piece,)
-            i = j
-        return self.paths.add(tuple(best), 0.0 if ways[0] == 1 else math.log(top[0] / mass[0]), ways[0])
+    def learn(self, texts: Iterable[str]) -> None:
+        """Find the best segmentation of each unit not met before and count all."""
+        new = sorted(set(texts).difference(self.numbers), key=len, reverse=True)
+        self.text_bytes += sum(200 + 4 * len(text) for text in new)
+        short = bisect_left(new, -UNIT_CHARS, key=lambda text: -len(text))
+        for begin in range(short, len(new), UNITS_AT_ONCE):
+            some = new[begin : begin + UNITS_AT_ONCE]
+            lattices = Lattices(self.tree, some)
+            best, _ = lattices.best()
+            numbers = self.paths.add_all(best, lattices.ways[lattices.starts[best.text]])
+            self.numbers.update(zip([some[i] for i in best.text.tolist()], numbers))
+        for text in new:
+            if text not in self.numbers:
+                self.numbers[text] = self._long_unit(text)
+
+    def learn_others(self, texts: Iterable[str]) -> None:
+        """Find the likely segmentations but the best of known units, where there are any."""
+        new = sorted({text for text in texts if len(text) <= UNIT_CHARS}, key=len, reverse=True)
+        for begin in range(0, len(new), OTHERS_AT_ONCE):
+            some = new[begin : begin + OTHERS_AT_ONCE]
+            lattices = Lattices(self.tree, some)
+            likely = lattices.likely(LIKELY)
+            entries = list(zip(likely.share.tolist(), self.paths.add_all(likely, np.zeros(len(likely.text)))))
+            ends = np.searchsorted(likely.text, np.arange(len(some) + 1)).tolist()
+            for text, i, j in zip(some, ends, ends[1:]):
+                if i < j:
+                    self.others[self.numbers[text]] = entries[i:j]
+            self.text_bytes += 150 * (len(some) + len(entries))
 
     def _steps(self, text: str, i: int) -> list[tuple[int, Path, float]]:
         """(end, ids, weight) of every piece that starts at ``i``."""
@@ -393,22 +427,50 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     segmentation's score exceeds the first score left out: dividing by it makes sums
     over the sample unbiased.
     """
-    if not text:
-        return [Sample(np.empty(0, np.int32), 0.0, 0.0)]
+    return sample_texts([text], lattice, k, [rng])[0]
+
+
+def sample_texts(texts: list[str], lattice: Lattice, k: int, rngs: list[np.random.Generator]) -> list[list[Sample]]:
+    """``sample_segmentations`` of each text; what units they need to know is found for all together."""
     lattice.make_room()
+    names, units = lattice.units([" " + text if text else "" for text in texts])
+    lattice.learn(names)
+    numbers = np.fromiter(map(lattice.numbers.__getitem__, names), np.int64, len(names))
+    named = dict(zip(numbers.tolist(), names))
+    found: list[list[Sample]] = [[] for _ in texts]
+    running = {i: _sampling(numbers[own], named, lattice, k, rng) for i, (own, rng) in enumerate(zip(units, rngs))}
+    while running:
+        wanted: set[str] = set()
+        for i, steps in list(running.items()):
+            try:
+                wanted.update(next(steps))
+            except StopIteration as end:
+                found[i] = end.value
+                del running[i]
+        lattice.learn_others(wanted)
+    return found
+
+
+def _sampling(
+    best: np.ndarray, names: dict[int, str], lattice: Lattice, k: int, rng: np.random.Generator
+) -> Generator[list[str], None, list[Sample]]:
+    """Sample the text whose units have the numbers ``best``; yields units whose other segmentations are needed next."""
+    if not len(best):
+        return [Sample(np.empty(0, np.int32), 0.0, 0.0)]
     table = lattice.paths
-    names = lattice.cut(" " + text)
-    best = np.fromiter(map(lattice.numbers.__getitem__, names), np.int64, len(names))
     best_share = np.exp(table.logs(best))
 
-    def complete(region: _Region) -> np.ndarray:
+    def complete(region: _Region) -> Generator[list[str], None, np.ndarray]:
         """Draw the region's best path: units after ``at`` are free."""
         start = region.at + 1
         paths = np.concatenate([region.base[:start], best[start:]])
         if region.excluded:
-            paths[region.at] = table.add(*lattice.draw(names[region.at], region.excluded, rng))
-        for i in (np.nonzero(rng.random(len(names) - start) >= best_share[start:])[0] + start).tolist():
-            paths[i] = lattice.other(names[i], int(best[i]), rng)
+            paths[region.at] = table.add(*lattice.draw(names[int(best[region.at])], region.excluded, rng))
+        changed = np.flatnonzero(rng.random(len(best) - start) >= best_share[start:]) + start
+        numbers = best[changed].tolist()
+        yield [names[number] for number in numbers if number not in lattice.others]
+        if numbers:
+            paths[changed] = [lattice.other(names[number], number, rng) for number in numbers]
         return paths
 
     found: list[Sample] = []
@@ -416,7 +478,7 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     while regions and len(found) < k:
         region = max(regions, key=lambda r: r.score)
         regions.remove(region)
-        paths = complete(region)
+        paths = yield from complete(region)
         logs = table.logs(paths)
         found.append(Sample(table.joined(paths), float(logs.sum()), region.score))
         first = max(region.at, 0)
@@ -443,26 +505,42 @@ def sample_segmentations(text: str, lattice: Lattice, k: int, rng: np.random.Gen
     return found
 
 
-def joined_bytes(ids: list[int], pieces: dict[int, bytes]) -> bytes:
-    """The text of token ids in UTF-8, without the space that encoding puts before it."""
-    return b"".join(map(pieces.__getitem__, ids))[1:]
-
+class PieceBytes:
+    """What each token id stands for, in UTF-8."""
 
-def decode(ids: list[int], pieces: dict[int, bytes]) -> str:
-    """The text of token ids; undoes any segmentation of it."""
-    return joined_bytes(ids, pieces).decode("utf-8", "surrogatepass")
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        table = {i: piece.encode() for piece, i in vocabulary.ids.items()}
+        table |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        pieces = [table.get(i, b"") for i in range(max(table) + 1)]
+        self.values = np.frombuffer(b"".join(pieces), np.uint8)
+        self.ends = np.cumsum([0, *map(len, pieces)])
 
+    def joined(self, ids: np.ndarray) -> bytes:
+        """The text of token ids, without the space that encoding puts before it."""
+        return joined_runs(self.values, self.ends, ids)[1:].tobytes()
 
-def piece_bytes(vocabulary: Vocabulary) -> dict[int, bytes]:
-    """What each token id stands for."""
-    table = {i: piece.encode() for piece, i in vocabulary.ids.items()}
-    return table | {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; undoes any segmentation of it."""
+        return self.joined(ids).decode("utf-8", "surrogatepass")
 
 
 @lru_cache(maxsize=1)
-def shared_pieces(model_file: str) -> dict[int, bytes]:
+def shared_pieces(model_file: str) -> PieceBytes:
     """What each token id stands for, read once per Python worker."""
-    return piece_bytes(load_vocabulary(model_file, 1.0))
+    return PieceBytes(load_vocabulary(model_file, 1.0))
+
+
+def _sampled(keys: list[int], texts: pa.Array, lattice: Lattice, k: int) -> Iterator[list[Sample]]:
+    """The samples of each text, seeded by its key, in groups of ``GROUP_CHARS`` or one longer text."""
+    group, rngs, chars = [], [], 0
+    for key, text in zip(keys, texts):
+        group.append(text.as_py() or "")
+        rngs.append(np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(str(key)))))
+        chars += len(group[-1])
+        if chars >= GROUP_CHARS:
+            yield from sample_texts(group, lattice, k, rngs)
+            group, rngs, chars = [], [], 0
+    yield from sample_texts(group, lattice, k, rngs)
 
 
 def encode_samples(
@@ -494,7 +572,7 @@ def encode_samples(
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared_lattice(model_file, sharpness)
-        pieces = shared_pieces(model_file) if decoded else {}
+        pieces = shared_pieces(model_file) if decoded else None
         for batch in source:
             at, rank, samples, digests, tokens = [], [], [], [], 0
 
@@ -509,14 +587,12 @@ def encode_samples(
                     values.clear()
                 return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-            for i, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                rng = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(str(key))))
-                drawn = sample_segmentations(text.as_py() or "", lattice, k, rng)
+            for i, drawn in enumerate(_sampled(batch.column(0).to_pylist(), batch.column(1), lattice, k)):
                 at += [i] * len(drawn)
                 rank += range(1, len(drawn) + 1)
                 samples += drawn
                 if decoded:
-                    digests += [hashlib.sha256(joined_bytes(s.ids.tolist(), pieces)).hexdigest() for s in drawn]
+                    digests += [hashlib.sha256(pieces.joined(s.ids)).hexdigest() for s in drawn]
                 tokens += sum(len(s.ids) for s in drawn)
                 if tokens > OUTPUT_TOKENS:
                     yield packed()
@@ -533,13 +609,13 @@ def encode_samples(
 
 def decode_samples(samples: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The text that each row of token ids stands for: ``id_col`` and ``text``."""
-    pieces = piece_bytes(load_vocabulary(model_file, 1.0))
+    pieces = PieceBytes(load_vocabulary(model_file, 1.0))
     rows = samples.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            texts = [decode(ids.as_py() or [], pieces) for ids in batch.column(1)]
+            texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["id", "text"])
 
     return rows.mapInArrow(batches, f"id {kind}, text string").withColumnRenamed("id", id_col)
